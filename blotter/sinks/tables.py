@@ -288,6 +288,7 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     options: Mapping[str, Any] | None = None,
     format: str = "parquet",
+    rebalance: bool = False,
 ) -> WriteResult:
     """Write ``df`` as the table at ``path`` and report the rows stored.
 
@@ -296,6 +297,11 @@ def write_table(
     empty list means none (or, on append, the table's own partitioning).
     ``options`` go to Spark's writer, except ``replaceWhere``, ``mergeSchema``
     and ``overwriteSchema``, which the Parquet table applies itself.
+
+    ``rebalance=True`` asks adaptive execution to spread the rows of each
+    partition value over tasks of even size before a partitioned write, so
+    a value holding a large share of the rows is split across many tasks
+    (and files) instead of landing in one, and small values share tasks.
     """
     if format not in TABLE_FORMATS:
         raise ValueError(f"unknown table format {format!r}; choose one of {TABLE_FORMATS}")
@@ -313,6 +319,8 @@ def write_table(
         raise ValueError("replaceWhere needs overwrite mode")
 
     spark = df.sparkSession
+    if rebalance and parts:
+        df = df.hint("rebalance", *parts)
     writer = _Writer(df, path, spark_mode, parts, opts)
     existing = table_info(spark, path)
 
