@@ -202,6 +202,18 @@ def _conform(df: DataFrame, table: T.StructType, merge_schema: bool) -> tuple[Da
     return df.select(*exprs), T.StructType(out_fields)
 
 
+def _partition_only(spark: SparkSession, predicate: str, schema: T.StructType, parts: Sequence[str]) -> bool:
+    """Whether ``predicate`` refers to partition columns only."""
+    if not parts:
+        return False
+    fields = [f for f in schema.fields if f.name.lower() in {p.lower() for p in parts}]
+    try:
+        spark.createDataFrame([], T.StructType(fields)).where(F.expr(predicate)).schema
+    except Exception:
+        return False
+    return True
+
+
 def _check_replace_rows(df: DataFrame, predicate: str) -> DataFrame:
     """Fail the job on the first new row that does not match ``predicate`` (null counts as failing).
 
@@ -358,6 +370,19 @@ def write_table(
             writer.save_info(schema, parts)
         return WriteResult(path, spark_mode, rows)
 
+    if replace_where is not None and _partition_only(spark, replace_where, schema, parts):
+        # A predicate on partition columns selects whole partitions. When every
+        # existing partition it selects receives new rows, replacing those
+        # partitions (dynamic overwrite) is the whole replacement: no other
+        # partition is read or rewritten.
+        selected = read_table(spark, path).where(F.expr(replace_where)).select(*parts).distinct()
+        incoming = df.select(*parts).distinct()
+        condition = [selected[p].eqNullSafe(incoming[p]) for p in parts]
+        if selected.join(incoming, condition, "left_anti").limit(1).count() == 0:
+            rows = writer.write_staged(df, schema, parts, dynamic=True)
+            writer.save_info(schema, parts)
+            return WriteResult(path, spark_mode, rows)
+
     if replace_where is not None:
         kept = read_table(spark, path).where(~F.coalesce(F.expr(replace_where), F.lit(False)))
         kept, _ = _conform(kept, schema, merge_schema=False)
