@@ -53,16 +53,21 @@ def as_current(base: DataFrame, fields: Sequence[str] = UPDATABLE_FIELDS) -> Dat
         *fields,
         *[F.lit(None).cast(version_type).alias(f"{n}_v") for n in fields],
         F.lit(None).cast(version_type).alias("last_v"),
+        F.lit(False).alias("deleted"),
     )
 
 
 def apply_updates(current: DataFrame, updates: DataFrame, fields: Sequence[str] = UPDATABLE_FIELDS) -> DataFrame:
     """Merge ``updates`` into ``current`` (as made by ``as_current`` or a previous merge).
 
-    Updates naming a report that is not in ``current`` are ignored.
+    Updates naming a report that is not in ``current`` are ignored. A
+    deleted report stays in the merged table as a tombstone (``deleted``),
+    so later updates of it keep being ignored; ``merged_view`` hides it.
+    Extra columns of ``current`` (such as a bucket) are kept.
     """
     summary = summarize_updates(updates, fields)
-    j = current.join(summary, "DR_NO", "left")
+    j = current.join(summary.withColumnRenamed("deleted", "u_deleted"), "DR_NO", "left")
+    extra = [c for c in current.columns if c not in {"DR_NO", "deleted", "last_v", *fields, *[f"{n}_v" for n in fields]}]
     out = [F.col("DR_NO")]
     for name in fields:
         newer = F.col(f"u_{name}_v").isNotNull() & (
@@ -72,12 +77,14 @@ def apply_updates(current: DataFrame, updates: DataFrame, fields: Sequence[str]
     for name in fields:
         out.append(F.greatest(F.col(f"{name}_v"), F.col(f"u_{name}_v")).alias(f"{name}_v"))
     out.append(F.greatest(F.col("last_v"), F.col("u_last")).alias("last_v"))
-    return j.where(~F.coalesce(F.col("deleted"), F.lit(False))).select(*out)
+    gone = F.col("deleted") | F.coalesce(F.col("u_deleted"), F.lit(False))
+    out.append(gone.alias("deleted"))
+    return j.select(*out, *extra)
 
 
 def merged_view(current: DataFrame) -> DataFrame:
     """The merged table as users read it: values plus the last applied update."""
-    return current.select(
+    return current.where(~F.col("deleted")).select(
         "DR_NO", "status", "crm_cd", "weapon_cd",
         F.col("last_v.update_id").alias("last_update_id"),
         F.col("last_v.updated_at").alias("last_updated_at"),
