@@ -6,6 +6,7 @@ Each takes the folder holding the input tables and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.functions.requests import resolve_locations, resolve_settings
@@ -65,6 +66,26 @@ def resolve_write_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_settings(tables.load_requests(spark, tables_dir))
 
 
+def mocodes_code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each modus-operandi code appears in Mocodes, and whether the code table knows it.
+
+    Codes are split on commas, trimmed and zero-padded to four digits when
+    they are all digits; empty pieces (a trailing comma) are skipped and
+    repeats within one list count each time. The stored Mocodes text is not
+    changed: this is a quality report before a load. The code table has a
+    fixed size, so it is broadcast.
+    """
+    reports = tables.incident_reports(spark, tables_dir).where(F.col("Mocodes").isNotNull())
+    pieces = reports.select(F.explode(F.split(F.col("Mocodes"), ",", -1)).alias("piece"))
+    codes = pieces.select(F.trim("piece").alias("raw")).where(F.col("raw") != "")
+    code = F.when(F.col("raw").rlike("^[0-9]{1,4}$"), F.lpad("raw", 4, "0")).otherwise(F.col("raw"))
+    usage = codes.groupBy(code.alias("mo_code")).agg(F.count(F.lit(1)).alias("n_uses"))
+    known = tables.read_input(spark, tables_dir, "mo_codes").select("mo_code", F.lit(True).alias("known"))
+    return usage.join(F.broadcast(known), "mo_code", "left").select(
+        "mo_code", "n_uses", F.coalesce(F.col("known"), F.lit(False)).alias("known")
+    )
+
+
 # Reference SQL (DuckDB dialect, input tables as views) stating what each job returns.
 
 PROJECT_COLUMNS_SQL = "SELECT DR_NO, AREA, Mocodes FROM incident_reports"
@@ -111,3 +132,16 @@ SELECT request_id, is_remote,
        CASE WHEN is_remote AND storage_missing THEN 'missing storage configuration' END AS error
 FROM r
 """
+
+MOCODE_USAGE_SQL = """
+WITH pieces AS (
+  SELECT trim(unnest(string_split(Mocodes, ','))) AS raw FROM incident_reports WHERE Mocodes IS NOT NULL
+),
+codes AS (
+  SELECT CASE WHEN regexp_full_match(raw, '[0-9]{1,4}') THEN lpad(raw, 4, '0') ELSE raw END AS mo_code
+  FROM pieces WHERE raw <> ''
+)
+SELECT c.mo_code, count(*) AS n_uses, bool_or(m.mo_code IS NOT NULL) AS known
+FROM codes c LEFT JOIN mo_codes m ON c.mo_code = m.mo_code
+GROUP BY c.mo_code
+"""
