@@ -180,7 +180,7 @@ def case_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_view(read_table(spark, out))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# DuckDB SQL stating what the jobs above return (input tables as views).
 _R = "SELECT DR_NO, AREA, Mocodes"
 DAILY_RELOAD_SQL = f"{_R}, source_file FROM incident_reports"
 FIRST_VERSION_PER_REPORT_SQL = """

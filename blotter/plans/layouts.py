@@ -94,7 +94,7 @@ def bulk_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_history(spark, tables.incident_reports(spark, tables_dir), out).table
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# DuckDB SQL stating what the jobs above return (input tables as views).
 PARTITIONED_BY_AREA_STATUS_SQL = "SELECT DR_NO, AREA, status, Mocodes FROM incident_reports"
 PARTITIONED_BY_DISTRICT_SQL = "SELECT DR_NO, rpt_dist_no, AREA, Mocodes FROM incident_reports"
 ONE_AREA_PARTITION_SQL = "SELECT DR_NO, AREA, Mocodes FROM incident_reports WHERE AREA = 'Ashgrove'"

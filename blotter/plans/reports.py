@@ -86,7 +86,7 @@ def mocodes_code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, input tables as views) stating what each job returns.
+# DuckDB SQL stating what each job returns (input tables as views).
 
 PROJECT_COLUMNS_SQL = "SELECT DR_NO, AREA, Mocodes FROM incident_reports"
 

@@ -1,4 +1,4 @@
-"""Whole-table jobs against their reference SQL, on the sf0.01 tables."""
+"""Whole-table jobs against the SQL stating their results, on the sf0.01 tables."""
 
 from __future__ import annotations
 
