@@ -19,7 +19,9 @@ writer adds it:
   Spark's own overwrite move them into place, so a failure while computing
   the rows, or a plan that reads the table it replaces, leaves the old table
   whole. Appends rely on Spark's commit protocol: files become visible at job
-  commit, so a failed append adds nothing.
+  commit, so a failed append adds nothing. Dynamic partition overwrites rely
+  on Spark's own partition staging, which swaps the touched partitions in at
+  job commit.
 - **Selective replacement.** ``replaceWhere`` keeps the old rows outside the
   predicate and adds the new rows, each of which must match it; a row that
   fails the check stops the staging job, before the table is touched.
@@ -246,9 +248,9 @@ class _Writer:
             w = w.partitionBy(*parts)
         return w
 
-    def write_direct(self, df: DataFrame, mode: str, parts: Sequence[str]) -> int:
+    def write_direct(self, df: DataFrame, mode: str, parts: Sequence[str], dynamic: bool | None = None) -> int:
         counter = RowCounter("rows_written")
-        self._writer(counter.attach(df), mode, parts).save(self.path)
+        self._writer(counter.attach(df), mode, parts, dynamic=dynamic).save(self.path)
         counter.mark_ran()
         return counter.value
 
@@ -379,7 +381,7 @@ def write_table(
         incoming = df.select(*parts).distinct()
         condition = [selected[p].eqNullSafe(incoming[p]) for p in parts]
         if selected.join(incoming, condition, "left_anti").limit(1).count() == 0:
-            rows = writer.write_staged(df, schema, parts, dynamic=True)
+            rows = writer.write_direct(df, "overwrite", parts, dynamic=True)
             writer.save_info(schema, parts)
             return WriteResult(path, spark_mode, rows)
 
@@ -393,7 +395,13 @@ def write_table(
         writer.save_info(schema, parts)
         return WriteResult(path, spark_mode, counter.value)
 
-    rows = writer.write_staged(df, schema, parts, dynamic=dynamic and bool(parts))
+    if dynamic and parts:
+        # Spark's dynamic partition overwrite already writes into a staging
+        # folder of its own and swaps the touched partitions in at job commit,
+        # so a failed job or a plan reading those partitions is safe as is.
+        rows = writer.write_direct(df, "overwrite", parts, dynamic=True)
+    else:
+        rows = writer.write_staged(df, schema, parts, dynamic=False)
     writer.save_info(schema, parts)
     return WriteResult(path, spark_mode, rows)
 
