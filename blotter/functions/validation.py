@@ -31,3 +31,17 @@ def with_validation(df: DataFrame, area: str = "AREA", mocodes: str = "Mocodes")
     return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).select(
         *df.columns, "valid", "reason"
     )
+
+
+def split_valid(df: DataFrame, table: str, quarantine: str, area: str = "AREA", mocodes: str = "Mocodes"):
+    """Write the rows that pass the checks to ``table`` and the others, with ``reason``, to ``quarantine``.
+
+    Returns the two write results. Each write reads the input once; the
+    checks are column expressions, so nothing else is scanned.
+    """
+    from blotter.sinks.tables import write_table
+
+    checked = with_validation(df, area, mocodes)
+    good = write_table(checked.where(F.col("valid")).drop("valid", "reason"), table)
+    bad = write_table(checked.where(~F.col("valid")).drop("valid"), quarantine)
+    return good, bad

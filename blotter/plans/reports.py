@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter import tables
+from blotter import storage, tables
 from blotter.functions.requests import resolve_locations, resolve_settings
-from blotter.functions.validation import with_validation
+from blotter.functions.validation import split_valid
 from blotter.operators.approx import rows_and_distinct
 from blotter.operators.dedupe import distinct_rows, latest_per_key
 from blotter.operators.projection import REPORT_COLUMNS, project
+from blotter.sinks.tables import read_table
 
 # A caller's column list, matched case-insensitively and returned in the caller's spelling.
 CUSTOM_COLUMNS = ("dr_no", "area", "MOCODES", "Crm_Cd")
@@ -52,8 +53,18 @@ def approx_distinct_reports_by_area(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def projected_columns_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three kept columns of every row, with ``valid`` and the failing ``reason``."""
-    return with_validation(project(tables.incident_reports(spark, tables_dir), REPORT_COLUMNS))
+    """The three kept columns checked before writing: valid rows go to the table, the rest to quarantine.
+
+    Returns both, read back: every input row once, with ``valid`` and the failing ``reason``.
+    """
+    out = storage.scratch_dir(spark, "validated")
+    rows = project(tables.incident_reports(spark, tables_dir), REPORT_COLUMNS)
+    split_valid(rows, f"{out}/reports", f"{out}/quarantine")
+    good = read_table(spark, f"{out}/reports").select(
+        *REPORT_COLUMNS, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
+    )
+    bad = read_table(spark, f"{out}/quarantine").select(*REPORT_COLUMNS, F.lit(False).alias("valid"), "reason")
+    return good.unionByName(bad)
 
 
 def resolve_load_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
