@@ -97,6 +97,34 @@ def mocodes_code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Days after its report date beyond which a row counts as loaded late.
+LATE_LOAD_DAYS = 90
+
+
+def report_area_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report row: whether AREA, trimmed and case-folded, is the canonical name of its area code.
+
+    The stored AREA text is not changed; the area table has a fixed size,
+    so it is broadcast.
+    """
+    areas = tables.read_input(spark, tables_dir, "areas").select("area_code", "area_name")
+    rows = tables.incident_reports(spark, tables_dir).select("DR_NO", "loaded_at", "area_code", "AREA")
+    joined = rows.join(F.broadcast(areas), "area_code", "left")
+    conforms = F.coalesce(F.lower(F.trim(F.col("AREA"))) == F.lower(F.col("area_name")), F.lit(False))
+    return joined.select("DR_NO", "loaded_at", "area_code", "AREA", "area_name", conforms.alias("conforms"))
+
+
+def late_load_report(spark: SparkSession, tables_dir: str, days: int = LATE_LOAD_DAYS) -> DataFrame:
+    """Per load month: rows loaded, and rows loaded more than ``days`` days after their report date."""
+    rows = tables.incident_reports(spark, tables_dir)
+    reported = F.try_to_date(F.substring("date_rptd", 1, 10), "MM/dd/yyyy")
+    late = F.datediff(F.to_date("loaded_at"), reported) > F.lit(days)
+    return rows.groupBy(F.date_format("loaded_at", "yyyy-MM").alias("load_month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(late, F.lit(1))).alias("n_late"),
+    )
+
+
 # DuckDB SQL stating what each job returns (input tables as views).
 
 PROJECT_COLUMNS_SQL = "SELECT DR_NO, AREA, Mocodes FROM incident_reports"
@@ -156,3 +184,17 @@ SELECT c.mo_code, count(*) AS n_uses, bool_or(m.mo_code IS NOT NULL) AS known
 FROM codes c LEFT JOIN mo_codes m ON c.mo_code = m.mo_code
 GROUP BY c.mo_code
 """
+
+AREA_CONFORMANCE_SQL = """
+SELECT r.DR_NO, r.loaded_at, r.area_code, r.AREA, a.area_name,
+       coalesce(lower(trim(r.AREA)) = lower(a.area_name), false) AS conforms
+FROM incident_reports r LEFT JOIN areas a ON r.area_code = a.area_code
+"""
+
+LATE_LOADS_BY_MONTH_SQL = """
+SELECT strftime(loaded_at, '%Y-%m') AS load_month, count(*) AS n_rows,
+       count(*) FILTER (WHERE date_diff('day', CAST(strptime(substr(date_rptd, 1, 10), '%m/%d/%Y') AS DATE),
+                                        CAST(loaded_at AS DATE)) > 90) AS n_late
+FROM incident_reports
+GROUP BY 1
+"""

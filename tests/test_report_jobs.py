@@ -15,6 +15,8 @@ CASES = [
     (reports.projected_columns_validate, reports.VALIDATED_REPORT_COLUMNS_SQL),
     (reports.resolve_load_locations, reports.RESOLVED_LOAD_LOCATIONS_SQL),
     (reports.mocodes_code_usage, reports.MOCODE_USAGE_SQL),
+    (reports.report_area_conformance, reports.AREA_CONFORMANCE_SQL),
+    (reports.late_load_report, reports.LATE_LOADS_BY_MONTH_SQL),
     (layouts.write_partitioned, layouts.PARTITIONED_BY_AREA_STATUS_SQL),
     (layouts.read_partition_filter, layouts.ONE_AREA_PARTITION_SQL),
     (layouts.rows_per_partition, layouts.ROWS_PER_AREA_SQL),
