@@ -38,11 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, jpath = hadoop_path(spark, path)
-    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
-
-
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_path(spark, path)
     fs.mkdirs(jpath)
