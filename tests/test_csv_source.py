@@ -95,3 +95,28 @@ def test_partition_directories_become_columns(spark, workdir):
     df = read_csv(spark, workdir)
     assert df.columns == ["DR_NO", "AREA", "area_code"]
     assert df.first() == (1, "West", 7)
+
+
+def test_reordered_header_is_matched_by_position_unless_checked(spark, workdir):
+    src = os.path.join(workdir, "in")
+    os.makedirs(src)
+    _write(src, "a.csv", "a,b\nA1,B1\nA3,B3\n")
+    _write(src, "b.csv", "b,a\nB2,A2\n")
+    rows = sorted(tuple(r) for r in read_csv(spark, src).collect())
+    assert ("B2", "A2") in rows
+    with pytest.raises(Exception):
+        read_csv(spark, src, options={"enforceSchema": False}).collect()
+
+
+def test_header_only_file_gives_string_columns(spark, workdir):
+    path = _write(workdir, "h.csv", "DR_NO,AREA,Mocodes\n")
+    df = read_csv(spark, path)
+    assert df.count() == 0 and [t for _, t in df.dtypes] == ["string"] * 3
+
+
+def test_latin1_text_round_trips(spark, workdir):
+    path = os.path.join(workdir, "l.csv")
+    with open(path, "w", encoding="iso-8859-1") as fh:
+        fh.write("DR_NO,location\n1,7500 W  ÉLAN    ST\n2,9100 PEÑASCO PL\n")
+    rows = sorted(tuple(r) for r in read_csv(spark, path, options={"encoding": "ISO-8859-1"}).collect())
+    assert rows == [(1, "7500 W  ÉLAN    ST"), (2, "9100 PEÑASCO PL")]
