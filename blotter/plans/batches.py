@@ -154,8 +154,13 @@ def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = tables.incident_reports(spark, tables_dir).select(
         "DR_NO", "AREA", "Mocodes", occurrence_month().alias("occ_month")
     )
+    # The source is written once by month, so each replacement reads only its
+    # own month's partition instead of scanning the whole report table again.
+    source = storage.scratch_dir(spark, "backfill-source")
+    write_table(rows, source, partition_by=["occ_month"], rebalance=True)
+    by_month = read_table(spark, source)
     for month in [*month_range(BACKFILL_FIRST, BACKFILL_LAST), *BACKFILL_RERUN]:
-        replace_month(spark, out, rows, month)
+        replace_month(spark, out, by_month, month)
     return read_table(spark, out)
 
 
