@@ -24,6 +24,8 @@ CASES = [
     (batches.case_updates_merge, batches.MERGED_CASE_UPDATES_SQL),
     (batches.incremental_insert_new_reports, batches.FIRST_VERSION_PER_REPORT_SQL),
     (batches.late_rows_partition_refresh, batches.ROWS_BY_OCCURRENCE_MONTH_SQL),
+    (batches.daily_load_idempotent, batches.DAILY_RELOAD_SQL),
+    (batches.monthly_backfill, batches.ROWS_BY_OCCURRENCE_MONTH_SQL),
 ]
 
 
