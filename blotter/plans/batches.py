@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from blotter import storage, tables
 from blotter.operators.counts import RowCounter
-from blotter.operators.dedupe import latest_per_key
-from blotter.operators.merge import as_current, apply_updates, insert_new_keys, merged_view
+from blotter.operators.merge import insert_new_keys
 from blotter.plans.layouts import occurrence_month
+from blotter.plans.merged_table import merge_batch, read_merged, start_merged_table
 from blotter.sinks.tables import read_table, table_exists, write_table
 
 # First and last month of the backfill, and the months it runs a second time.
@@ -164,25 +164,14 @@ def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out)
 
 
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame) -> None:
-    """Merge ``updates`` into the merged-report table at ``table`` (replacing it, staged)."""
-    write_table(apply_updates(read_table(spark, table), updates), table, mode="overwrite")
-
-
-def start_merged_table(spark: SparkSession, table: str, reports: DataFrame) -> None:
-    """The latest version of each report, ready to take updates."""
-    base = latest_per_key(reports, ["DR_NO"], "loaded_at")
-    write_table(as_current(base), table)
-
-
 def case_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case updates merged into the latest report versions; merging them again changes nothing."""
     out = storage.scratch_dir(spark, "case-merge")
-    start_merged_table(spark, out, tables.incident_reports(spark, tables_dir))
+    start_merged_table(tables.incident_reports(spark, tables_dir), out)
     updates = tables.case_updates(spark, tables_dir)
-    merge_into_table(spark, out, updates)
-    merge_into_table(spark, out, updates)
-    return merged_view(read_table(spark, out))
+    merge_batch(spark, out, updates)
+    merge_batch(spark, out, updates)
+    return read_merged(spark, out)
 
 
 # DuckDB SQL stating what the jobs above return (input tables as views).

@@ -15,35 +15,13 @@ than the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.operators.dedupe import latest_per_key
-from blotter.operators.merge import apply_updates, as_current
-from blotter.sinks.tables import read_table, write_table
+from blotter.plans.merged_table import DEFAULT_BUCKETS, merge_batch, start_merged_table
 
-DEFAULT_BUCKETS = 16
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def start_merged_table(reports: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """The latest version of each report, bucketed, ready to take updates."""
-    base = as_current(latest_per_key(reports, ["DR_NO"], "loaded_at"))
-    write_table(base.withColumn("bucket", bucket_of(F.col("DR_NO"), buckets)), table,
-                partition_by=["bucket"], rebalance=True)
-
-
-def merge_batch(spark: SparkSession, table: str, updates: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of updates, rewriting only the buckets it touches."""
-    touched = updates.select(bucket_of(F.col("DR_NO"), buckets).alias("bucket")).distinct()
-    current = read_table(spark, table).join(touched, "bucket", "left_semi")
-    merged = apply_updates(current, updates)
-    write_table(merged, table, mode="overwrite", options={"partitionOverwriteMode": "dynamic"})
+__all__ = ["start_merged_table", "start_update_merge"]
 
 
 def start_update_merge(
