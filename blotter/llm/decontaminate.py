@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.shared import stored
+from blotter.llm.shared import hash_filter, in_filter, small_batches, stored
 
 #: A number with its separators, or a word.
 TOKEN = r"\p{N}+(?:[.,]\p{N}+)*+|[\p{L}\p{M}]+"
 #: Units that form a slot when they follow a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l gal s sec seconds min minutes h hours days weeks months years "
          "meters metres kilometers miles feet inches grams kilograms pounds liters litres percent dollars euros cents").split()
-#: Bits of the filter of benchmark windows, 8 MB for any number of items.
-FILTER_BITS = 1 << 26
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _WINDOW_COLUMNS = "id {}, place int, window long, slots array<long>"
 
@@ -62,8 +60,7 @@ def _windows(codes: pa.ListArray, width: int, units: np.ndarray) -> tuple[np.nda
 def _rows(batch: pa.RecordBatch, width: int, units: np.ndarray, filter_: np.ndarray | None) -> pa.RecordBatch:
     row, place, window, at, slots = _windows(batch.column(1), width, units)
     if filter_ is not None:
-        bit = window.view(np.uint64) % np.uint64(FILTER_BITS)
-        hit = (filter_[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        hit = in_filter(filter_, window)
         row, place, window, at = row[hit], place[hit], window[hit], at[hit]
     values = slots[at[:, None] + np.arange(width)]
     values = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * width), pa.array(values.ravel()))
@@ -87,20 +84,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage:
     of = lambda df, key: _WINDOW_COLUMNS.format(df.schema[key].dataType.simpleString())
 
     def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             yield _rows(batch, width, units, None)
 
     items = benchmark.select("item_id", _codes(F.col("text")).alias("codes")).mapInArrow(item_windows, of(benchmark, "item_id"))
     items = stored(items.withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"}), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
 
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in _filter_bytes(items).toLocalIterator():
-        bits[row["byte"]] = row["value"]
-    shared = spark.sparkContext.broadcast(bits)
+    shared = hash_filter(items.select("window"))
 
     def doc_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             yield _rows(batch, width, units, shared.value)
 
     found = docs.select("doc_id", _codes(F.col("text")).alias("codes")).mapInArrow(doc_windows, of(docs, "doc_id")).withColumnRenamed("id", "doc_id")
@@ -115,10 +109,3 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage:
     same = covered["doc_id"].eqNullSafe(filled["_doc"]) & covered["item_id"].eqNullSafe(filled["_item"])
     out = covered.join(filled, same, "left").drop("_doc", "_item").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
     return out.where(F.col("consistency") >= consistency)
-
-
-def _filter_bytes(items: DataFrame) -> DataFrame:
-    """The non-zero bytes of the filter in which each window of ``items`` sets one bit."""
-    # pmod by a power of two of a signed hash equals the unsigned remainder.
-    bits = items.select(F.expr(f"cast(pmod(window, {FILTER_BITS}L) as int)").alias("bit"))
-    return bits.groupBy(F.expr("bit div 8").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, bit % 8)")).alias("value"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.shared import stored, word_codes
+from blotter.llm.shared import hash_filter, in_filter, small_batches, stored, word_codes
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -139,7 +139,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     """
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 3):
             codes = batch.column(3)
             starts = codes.offsets.to_numpy() - codes.offsets[0].as_py()
             has = np.diff(starts) > 0
@@ -163,7 +163,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     pairs = stored(pairs.select(F.least("first", "leader").alias("a"), F.greatest("first", "leader").alias("b")).distinct(), "candidates")
 
     needed = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
-    some = stored(docs.select(F.col("doc_id").alias("_id"), "text").join(needed, "_id", "left_semi").groupBy("_id").agg(F.min("text").alias("text")), "candidate-texts")
+    filter_ = hash_filter(needed.select(F.xxhash64("_id")))
+
+    @F.arrow_udf("boolean")
+    def may_need(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_filter(filter_.value, hashes.to_numpy()))
+
+    some = docs.select(F.col("doc_id").alias("_id"), "text").where(may_need(F.xxhash64("_id")))
+    some = stored(some.join(needed, "_id", "left_semi").groupBy("_id").agg(F.min("text").alias("text")), "candidate-texts")
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:

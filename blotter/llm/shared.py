@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,8 @@ from blotter.storage import scratch_dir
 
 #: The white space that separates words and is stripped from lines: space, tab, LF, VT, FF, CR.
 SPACES = " \t\n\x0b\x0c\r"
+#: Bits of a hash filter: 8 MB, whatever it is made from. More hashes let more others pass, never fewer of their own.
+FILTER_BITS = 1 << 26
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -25,3 +32,31 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def word_codes(text: Column, pattern: str) -> Column:
     """The 32-bit hashes of all matches of ``pattern`` in ``text``, in order (null text: none)."""
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0)), lambda w: F.hash(w))
+
+
+def hash_filter(hashes: DataFrame) -> Broadcast:
+    """A filter, for ``in_filter`` on any executor, that lets every 64-bit value of the one column of ``hashes`` pass."""
+    bits = hashes.toDF("h").select(F.pmod("h", F.lit(FILTER_BITS)).alias("bit"))
+    marked = bits.groupBy(F.expr("cast(bit div 8 as int)").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("value"))
+    filter_ = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part in marked.toArrow().to_batches():
+        filter_[part.column(0).to_numpy()] = part.column(1).to_numpy()
+    return hashes.sparkSession.sparkContext.broadcast(filter_)
+
+
+def in_filter(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which ``hashes`` may be in the filter; of others, few are let through."""
+    bit = hashes.view(np.uint64) % np.uint64(FILTER_BITS)
+    return (filter_[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at most ``most`` list elements in ``column``, or a single row."""
+    for batch in batches:
+        ends = batch.column(column).offsets.to_numpy()[1:]
+        row = 0
+        while row < len(batch):
+            before = ends[row - 1] if row else batch.column(column).offsets[0].as_py()
+            until = max(row + 1, int(np.searchsorted(ends, before + most, side="right")))
+            yield batch.slice(row, until - row)
+            row = until
