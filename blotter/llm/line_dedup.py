@@ -121,6 +121,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40)
     key = [T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]
     found = stored(docs.select("doc_id", "text").mapInArrow(suspects, T.StructType([T.StructField("doc_id", id_type), *key])), "repeated-lines")
     repeated = found.groupBy("a", "b").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
+    repeated = stored(repeated, "repeated-keys")  # a join of two stored tables can split a very common line
     drops = (
         found.join(repeated, ["a", "b"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
