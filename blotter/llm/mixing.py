@@ -139,7 +139,7 @@ def mix_to_targets(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shar
     last = last.where("_before < _more and _more <= _before + count").select("source", "size", F.col("_part").alias("_last"), (F.col("_more") - F.col("_before")).alias("_nth"))
     nth = F.row_number().over(Window.partitionBy("source", "size").orderBy("_order"))
     cuts = with_lengths(rows, last, "inner").where("_part = _last").withColumn("_n", nth).where("_n = _nth").select("source", "size", "_last", F.col("_order").alias("_cut"))
-    plan = with_lengths(chosen.select("source", "size", "_passes"), cuts, "left")
+    plan = stored(with_lengths(chosen.select("source", "size", "_passes"), cuts, "left"), "mix-plan")
 
     sized = docs.withColumn("size", word_count(F.col("text"))).withColumn("_order", order).withColumn("_part", F.pmod("_order", F.lit(PARTS)))
     picked = (F.col("_part") < F.col("_last")) | ((F.col("_part") == F.col("_last")) & (F.col("_order") <= F.col("_cut")))
