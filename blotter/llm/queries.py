@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontaminate, line_dedup, mixing, near_duplicates, quality
+from blotter.llm import decontaminate, line_dedup, mixing, near_duplicates, quality, spans
+from blotter.llm.secrets import find_secrets
 from blotter.tables import read_input
 
 
@@ -35,3 +36,11 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the lines that recur in five or more."""
     docs = line_dedup.drop_repeated_lines(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets."""
+    found = find_secrets(read_input(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    counts = [spans.count_of(F.col("shaped"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    digest = F.sha2(spans.written(F.col("shaped")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, spans.written(F.col("secrets")).alias("spans"))
