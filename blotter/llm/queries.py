@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import decontaminate, line_dedup, mixing, near_duplicates, quality, spans
+from blotter.llm.personal_data import find_personal_data
 from blotter.llm.secrets import find_secrets
 from blotter.tables import read_input
 
@@ -44,3 +45,11 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [spans.count_of(F.col("shaped"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     digest = F.sha2(spans.written(F.col("shaped")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, spans.written(F.col("secrets")).alias("spans"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = find_personal_data(read_input(spark, tables_dir, "documents"))
+    counts = [spans.count_of(F.col("exact"), kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    digest = F.sha2(spans.written(F.col("exact")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, spans.written(F.col("found")).alias("spans"))
