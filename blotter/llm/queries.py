@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontaminate, line_dedup, mixing, near_duplicates, quality, spans
+from blotter.llm import decontaminate, fingerprints, line_dedup, mixing, near_duplicates, quality, spans
 from blotter.llm.personal_data import find_personal_data
 from blotter.llm.secrets import find_secrets
 from blotter.tables import read_input
@@ -53,3 +53,18 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [spans.count_of(F.col("exact"), kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     digest = F.sha2(spans.written(F.col("exact")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, spans.written(F.col("found")).alias("spans"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close every document's fingerprint is to that of its edited text, and to the next document's."""
+    rows = fingerprints.compare_with_edits(read_input(spark, tables_dir, "documents"))
+    own, edited = F.col("fingerprint"), F.col("edited_fingerprint")
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(edited).alias("edited_fingerprint"),
+        fingerprints.likeness(own, edited).alias("near_edited"),
+        fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"),
+    )
