@@ -86,13 +86,14 @@ def as_text(fingerprint_: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(F.get(fingerprint_, F.lit(i))), 16, "0") for i in range(2))))
 
 
-def with_next(docs: DataFrame, columns: list[str], n_ranges: int = 256) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], range_rows: int = 2000) -> DataFrame:
     """Each row with ``columns`` of the next one by ``doc_id``, as ``next_`` columns; the first follows the last.
 
-    Rows are dealt out by ranges of ``doc_id``, and the first of each range is also
+    Rows are dealt out by ranges of ``doc_id``, of about ``range_rows`` each, and the first of each range is also
     sent to the range before, so no task sees them all. A row without a ``doc_id``
     is followed by the first that has one; rows that share one follow each other.
     """
+    n_ranges = min(4096, 1 + docs.count() // range_rows)
     shares = [i / n_ranges for i in range(n_ranges)]
     found = docs.agg(F.percentile_approx("doc_id", shares, 100 * n_ranges), F.min("doc_id")).first()
     starts = sorted({*(found[0] or []), *([] if found[1] is None else [found[1]])})

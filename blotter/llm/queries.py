@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontaminate, fingerprints, line_dedup, mixing, near_duplicates, quality, spans
+from blotter.llm import decontaminate, fingerprints, html_text, line_dedup, mixing, near_duplicates, quality, spans
 from blotter.llm.personal_data import find_personal_data
+from blotter.llm.repeated_strings import remove_repeated_strings
 from blotter.llm.secrets import find_secrets
 from blotter.tables import read_input
 
@@ -68,3 +69,14 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(own, edited).alias("near_edited"),
         fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(read_input(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long strings that the corpus holds more than once."""
+    docs = remove_repeated_strings(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

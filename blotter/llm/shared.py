@@ -14,8 +14,6 @@ from blotter.storage import scratch_dir
 
 #: The white space that separates words and is stripped from lines: space, tab, LF, VT, FF, CR.
 SPACES = " \t\n\x0b\x0c\r"
-#: Bits of a hash filter: 8 MB, whatever it is made from. More hashes let more others pass, never fewer of their own.
-FILTER_BITS = 1 << 26
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -34,11 +32,15 @@ def word_codes(text: Column, pattern: str) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0)), lambda w: F.hash(w))
 
 
-def hash_filter(hashes: DataFrame) -> Broadcast:
-    """A filter, for ``in_filter`` on any executor, that lets every 64-bit value of the one column of ``hashes`` pass."""
-    bits = hashes.toDF("h").select(F.pmod("h", F.lit(FILTER_BITS)).alias("bit"))
+def hash_filter(hashes: DataFrame, size: int = 1 << 26) -> Broadcast:
+    """A filter, for ``in_filter`` on any executor, that lets every 64-bit value of the one column of ``hashes`` pass.
+
+    It has ``size`` bits (a power of two; 8 MB by default) whatever it is made from:
+    with more hashes, more others pass too.
+    """
+    bits = hashes.toDF("h").select(F.pmod("h", F.lit(size)).alias("bit"))
     marked = bits.groupBy(F.expr("cast(bit div 8 as int)").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("value"))
-    filter_ = np.zeros(FILTER_BITS // 8, np.uint8)
+    filter_ = np.zeros(size // 8, np.uint8)
     for part in marked.toArrow().to_batches():
         filter_[part.column(0).to_numpy()] = part.column(1).to_numpy()
     return hashes.sparkSession.sparkContext.broadcast(filter_)
@@ -46,7 +48,7 @@ def hash_filter(hashes: DataFrame) -> Broadcast:
 
 def in_filter(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which ``hashes`` may be in the filter; of others, few are let through."""
-    bit = hashes.view(np.uint64) % np.uint64(FILTER_BITS)
+    bit = hashes.view(np.uint64) % np.uint64(len(filter_) * 8)
     return (filter_[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
