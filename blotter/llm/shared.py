@@ -38,11 +38,27 @@ def hash_filter(hashes: DataFrame, size: int = 1 << 26) -> Broadcast:
     It has ``size`` bits (a power of two; 8 MB by default) whatever it is made from:
     with more hashes, more others pass too.
     """
-    bits = hashes.toDF("h").select(F.pmod("h", F.lit(size)).alias("bit"))
-    marked = bits.groupBy(F.expr("cast(bit div 8 as int)").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("value"))
+    slice_bits = min(size, 1 << 19)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, marks = None, None
+        row = lambda: pa.RecordBatch.from_pydict({"slice": [now], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
+        for batch in batches:
+            slices, bits = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for part in np.unique(slices):
+                if part != now:
+                    if now is not None:
+                        yield row()
+                    now, marks = int(part), np.zeros(slice_bits, bool)
+                marks[bits[slices == part]] = True
+        if now is not None:
+            yield row()
+
+    bits = hashes.toDF("h").select(F.pmod("h", F.lit(size)).alias("bit")).distinct()
+    bits = bits.select(F.expr(f"bit div {slice_bits}").alias("slice"), (F.col("bit") % slice_bits).alias("bit"))
     filter_ = np.zeros(size // 8, np.uint8)
-    for part in marked.toArrow().to_batches():
-        filter_[part.column(0).to_numpy()] = part.column(1).to_numpy()
+    for row in bits.repartition("slice").sortWithinPartitions("slice").mapInArrow(pack, "slice long, bits binary").toLocalIterator():
+        filter_[row["slice"] * slice_bits // 8 :][: len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(filter_)
 
 
