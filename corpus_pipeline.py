@@ -21,9 +21,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops lines that many documents share; a document left without text goes, unless it had none before."""
+    """Drops lines that many documents share. All documents stay, even if no line is left."""
     kept = line_dedup.drop_repeated_lines(docs)
-    kept = kept.where((F.col("n_dropped") == 0) | (F.length("text") > 0))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
