@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One or more four-digit codes separated by single commas: no spaces, no trailing comma.
-MOCODES_PATTERN = r"^[0-9]{4}(,[0-9]{4})*$"
+MOCODES_PATTERN = r"^[0-9]{4}(,[0-9]{4})*\z"
 
 
 def report_reason(area: Column, mocodes: Column) -> Column:

@@ -21,7 +21,7 @@ from blotter.operators.counts import RowCounter
 from blotter.operators.merge import insert_new_keys
 from blotter.plans.layouts import occurrence_month
 from blotter.plans.merged_table import merge_batch, read_merged, start_merged_table
-from blotter.sinks.tables import read_table, table_exists, write_table
+from blotter.sinks.tables import read_table, rows_in_partitions, table_exists, write_table
 
 # First and last month of the backfill, and the months it runs a second time.
 BACKFILL_FIRST = "2020-01"
@@ -29,14 +29,17 @@ BACKFILL_LAST = "2024-12"
 BACKFILL_RERUN = ("2023-03", "2023-04", "2023-05")
 
 
-def with_batch_month(rows: DataFrame, batch_key: str, loaded_at: str = "loaded_at") -> DataFrame:
-    """Add ``load_month``: the month of each batch's first load time, the same for all rows of a batch."""
-    firsts = rows.groupBy(batch_key).agg(F.date_format(F.min(loaded_at), "yyyy-MM").alias("load_month"))
-    return rows.join(firsts, batch_key)
+# Partitions over which batches are spread.
+BATCH_BUCKETS = 32
+
+
+def with_batch_bucket(rows: DataFrame, batch_key: str, buckets: int = BATCH_BUCKETS) -> DataFrame:
+    """Add ``batch_bucket``, the partition of each batch: a hash of its key, so that a reload finds its earlier rows."""
+    return rows.withColumn("batch_bucket", F.pmod(F.xxhash64(batch_key), F.lit(buckets)).cast("int"))
 
 
 def replace_batches(spark: SparkSession, table: str, run: DataFrame, batch_key: str,
-                    partition_col: str = "load_month") -> int:
+                    partition_col: str = "batch_bucket") -> int:
     """Load a run of batches so that each batch replaces its own earlier rows.
 
     Every batch lies in one ``partition_col`` partition. The run rewrites the
@@ -47,9 +50,8 @@ def replace_batches(spark: SparkSession, table: str, run: DataFrame, batch_key:
         return write_table(run, table, partition_by=[partition_col], rebalance=True).rows_written
     touched = run.select(partition_col, batch_key).distinct()
     kept = (
-        read_table(spark, table)
-        .join(touched.select(partition_col).distinct(), partition_col, "left_semi")
-        .join(touched.select(batch_key), batch_key, "left_anti")
+        rows_in_partitions(read_table(spark, table), touched, partition_col)
+        .join(touched.select(F.col(batch_key).alias("_batch")), F.col(batch_key).eqNullSafe(F.col("_batch")), "left_anti")
     )
     counter = RowCounter("batch_rows")
     write_table(
@@ -71,7 +73,7 @@ def refresh_partitions(spark: SparkSession, table: str, run: DataFrame, partitio
     if not table_exists(spark, table):
         return write_table(run, table, partition_by=[partition_col], rebalance=True).rows_written
     touched = run.select(partition_col).distinct()
-    old = read_table(spark, table).join(touched, partition_col, "left_semi")
+    old = rows_in_partitions(read_table(spark, table), touched, partition_col)
     counter = RowCounter("run_rows")
     write_table(old.unionByName(counter.attach(run)), table, mode="overwrite",
                 options={"partitionOverwriteMode": "dynamic"}, rebalance=True)
@@ -111,16 +113,13 @@ def _halves_by_load_day(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
 def daily_load_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches keyed by source file, loaded in two runs and then reloaded; nothing doubles."""
     out = storage.scratch_dir(spark, "batch-reload")
-    rows = with_batch_month(
-        tables.incident_reports(spark, tables_dir).select("DR_NO", "AREA", "Mocodes", "source_file", "loaded_at"),
-        "source_file",
-    ).drop("loaded_at")
+    rows = tables.incident_reports(spark, tables_dir).select("DR_NO", "AREA", "Mocodes", "source_file")
+    rows = with_batch_bucket(rows, "source_file")
     early_files = _halves_by_load_day(tables.incident_reports(spark, tables_dir))[0].select("source_file").distinct()
     first = rows.join(early_files, "source_file", "left_semi")
     later = rows.join(early_files, "source_file", "left_anti")
     for run in (first, later, rows):
-        replace_batches(spark, out, run.select("DR_NO", "AREA", "Mocodes", "source_file", "load_month"),
-                        "source_file")
+        replace_batches(spark, out, run, "source_file")
     return read_table(spark, out).select("DR_NO", "AREA", "Mocodes", "source_file")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dedupe import latest_per_key
 from blotter.operators.merge import apply_updates, as_current, merged_view
-from blotter.sinks.tables import read_table, write_table
+from blotter.sinks.tables import read_table, rows_in_partitions, write_table
 
 DEFAULT_BUCKETS = 16
 
@@ -33,7 +33,7 @@ def start_merged_table(reports: DataFrame, table: str, buckets: int = DEFAULT_BU
 def merge_batch(spark: SparkSession, table: str, updates: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a batch of updates, rewriting only the buckets it touches."""
     touched = updates.select(bucket_of(F.col("DR_NO"), buckets).alias("bucket")).distinct()
-    current = read_table(spark, table).join(touched, "bucket", "left_semi")
+    current = rows_in_partitions(read_table(spark, table), touched, "bucket")
     write_table(apply_updates(current, updates), table, mode="overwrite",
                 options={"partitionOverwriteMode": "dynamic"})
 

@@ -14,19 +14,23 @@ writer adds it:
   column or a changed type raises, and a missing column is filled with typed
   nulls. ``mergeSchema`` adds new columns; ``overwriteSchema`` lets an
   overwrite replace the schema and partitioning.
-- **Failure safety.** An overwrite of an existing table first writes the new
-  rows to a staging folder of its own. Only when that job has finished does
-  Spark's own overwrite move them into place, so a failure while computing
-  the rows, or a plan that reads the table it replaces, leaves the old table
-  whole. Appends rely on Spark's commit protocol: files become visible at job
-  commit, so a failed append adds nothing. Dynamic partition overwrites rely
-  on Spark's own partition staging, which swaps the touched partitions in at
-  job commit.
+- **Failure safety.** Rows lie in a data folder under the table, which the
+  schema record names. An overwrite writes its rows to a new data folder and
+  then switches the record to it; only after that are the old folder's rows
+  dropped. So a failure at any step leaves the old table or the new one
+  whole, also if the plan reads the table it replaces. Appends rely on
+  Spark's commit protocol: files become visible at job commit, so a failed
+  append adds nothing. Dynamic partition overwrites rely on Spark's own
+  partition staging, which swaps the touched partitions in at job commit.
+  A plain Parquet directory can be read, appended to and replaced as well;
+  its own files then stay where they are, unread.
 - **Selective replacement.** ``replaceWhere`` keeps the old rows outside the
   predicate and adds the new rows, each of which must match it; a row that
-  fails the check stops the staging job, before the table is touched.
-- Options that only a transactional table format can honour raise
-  ``UnsupportedOptionError`` rather than being ignored.
+  fails the check stops the job, before the table is touched, and raises
+  ``ReplaceWhereViolation``.
+- Options that a Parquet table cannot honour raise ``UnsupportedOptionError``
+  rather than being ignored. So does an empty string in a partition column
+  (as an error of the job): directory names would turn it into null.
 
 ``format="delta"`` hands everything to the Delta connector (which must be on
 the classpath) and skips these emulations. One writer per table is assumed.
@@ -35,6 +39,7 @@ the classpath) and skips these emulations. One writer per table is assumed.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -64,8 +69,8 @@ SAVE_MODES = {
     "errorifexists": "errorifexists",
 }
 
-# Writer options that need a transaction log; a Parquet directory cannot honour them.
-TABLE_ONLY_OPTIONS = ("txnAppId", "txnVersion", "userMetadata", "dataChange", "optimizeWrite")
+# Options that Spark's Parquet writer honours, besides those of Parquet itself (``parquet.*``).
+PARQUET_OPTIONS = ("compression", "maxRecordsPerFile", "partitionOverwriteMode", "datetimeRebaseMode", "int96RebaseMode")
 
 # Options the Parquet table writer interprets itself instead of passing to Spark.
 _TABLE_RULE_OPTIONS = ("replaceWhere", "mergeSchema", "overwriteSchema")
@@ -89,17 +94,19 @@ class TableInfo:
 
     schema: T.StructType
     partition_by: tuple[str, ...]
+    #: The data folder under the table; empty for a plain Parquet directory.
+    folder: str = ""
 
     def to_json(self) -> str:
         return json.dumps(
-            {"format": "parquet", "schema": json.loads(self.schema.json()), "partition_by": list(self.partition_by)}
+            {"format": "parquet", "schema": json.loads(self.schema.json()), "partition_by": list(self.partition_by), "folder": self.folder}
         )
 
     @staticmethod
     def from_json(text: str) -> TableInfo:
         doc = json.loads(text)
         schema = T.StructType.fromJson(doc["schema"])
-        return TableInfo(schema=schema, partition_by=tuple(doc.get("partition_by") or ()))
+        return TableInfo(schema=schema, partition_by=tuple(doc.get("partition_by") or ()), folder=doc.get("folder") or "")
 
 
 def normalize_mode(mode: str | None) -> str:
@@ -153,6 +160,16 @@ def table_info(spark: SparkSession, path: str, format: str = "parquet") -> Table
     return TableInfo(schema=df.schema, partition_by=_partition_columns_from_layout(spark, path))
 
 
+def data_folder(spark: SparkSession, path: str) -> str:
+    """Where the rows of the Parquet table at ``path`` lie now."""
+    info = table_info(spark, path)
+    return _folder_path(path, info.folder if info else "")
+
+
+def _folder_path(path: str, folder: str) -> str:
+    return f"{path.rstrip('/')}/{folder}".rstrip("/")
+
+
 def table_exists(spark: SparkSession, path: str, format: str = "parquet") -> bool:
     """Whether ``path`` holds a table, judged by contents rather than the directory."""
     return table_info(spark, path, format) is not None
@@ -169,10 +186,22 @@ def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataF
     info = table_info(spark, path, format)
     if info is None:
         raise FileNotFoundError(f"no table at {path}")
-    df = spark.read.schema(info.schema).option("basePath", path).format(format).load(path)
+    rows = _folder_path(path, info.folder)
+    df = spark.read.schema(info.schema).option("basePath", rows).format(format).load(rows)
     return df.select(*[quoted(f.name) for f in info.schema.fields])
 
 
+def rows_in_partitions(rows: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """The rows of a table in the partitions that ``touched`` names in ``column``, a null one too.
+
+    The values are few, one for each directory that a run writes; as literals they
+    prune the scan to those directories.
+    """
+    values = [r[0] for r in touched.select(column).distinct().collect()]
+    named = F.col(column).isin([v for v in values if v is not None])
+    return rows.where(named | F.col(column).isNull() if None in values else named)
+
+
 def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return a.simpleString() == b.simpleString()
 
@@ -248,39 +277,47 @@ class _Writer:
             w = w.partitionBy(*parts)
         return w
 
-    def write_direct(self, df: DataFrame, mode: str, parts: Sequence[str], dynamic: bool | None = None) -> int:
+    def write_to(self, folder: str, df: DataFrame, mode: str, parts: Sequence[str], dynamic: bool | None = None) -> int:
+        text = [f.name for f in df.schema.fields if f.name in parts and isinstance(f.dataType, T.StringType)]
+        for name in text:
+            message = F.lit(f"partition column {name} holds an empty string, which a directory name cannot keep")
+            df = df.where(F.when(quoted(name) == "", F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
         counter = RowCounter("rows_written")
-        self._writer(counter.attach(df), mode, parts, dynamic=dynamic).save(self.path)
+        try:
+            self._writer(counter.attach(df), mode, parts, dynamic=dynamic).save(_folder_path(self.path, folder))
+        except Exception as error:
+            if "REPLACE_WHERE_VIOLATION" in str(error):
+                raise ReplaceWhereViolation("a new row does not match replaceWhere") from error
+            raise
         counter.mark_ran()
         return counter.value
 
-    def write_staged(self, df: DataFrame, schema: T.StructType, parts: Sequence[str], dynamic: bool) -> int:
-        stage = storage.scratch_dir(self.spark, "stage")
+    def write_new(self, df: DataFrame, schema: T.StructType, parts: Sequence[str], old: TableInfo | None) -> int:
+        """Write ``df`` to a new data folder, make it the table's, and then drop the rows of the old one."""
+        folder = f"_rows-{uuid.uuid4().hex[:16]}"
         try:
-            counter = RowCounter("rows_written")
-            self._writer(counter.attach(df), "overwrite", parts).save(stage)
-            counter.mark_ran()
-            rows = counter.value
-            staged = self.spark.read.schema(schema).option("basePath", stage).parquet(stage)
-            staged = staged.select(*[quoted(f.name) for f in schema.fields])
-            self._writer(staged, "overwrite", parts, dynamic=dynamic).save(self.path)
-            return rows
-        finally:
-            storage.remove_own(self.spark, stage)
-
-    def save_info(self, schema: T.StructType, parts: Sequence[str]) -> None:
-        info = TableInfo(schema=schema, partition_by=tuple(parts))
+            rows = self.write_to(folder, df, "overwrite", parts, dynamic=False)
+        except Exception:
+            storage.remove_own(self.spark, _folder_path(self.path, folder))
+            raise
+        self.save_info(schema, parts, folder)
+        if old is not None and old.folder:
+            nothing = self.spark.createDataFrame([], old.schema)
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_folder_path(self.path, old.folder))
+        return rows
+
+    def save_info(self, schema: T.StructType, parts: Sequence[str], folder: str) -> None:
+        info = TableInfo(schema=schema, partition_by=tuple(parts), folder=folder)
         storage.mkdirs(self.spark, self.path)
-        storage.write_text(self.spark, _metadata_path(self.path), info.to_json())
+        storage.replace_text(self.spark, _metadata_path(self.path), info.to_json())
 
 
 def _validate_options(options: Mapping[str, Any]) -> dict[str, str]:
     opts = {str(k): ("true" if v is True else "false" if v is False else str(v)) for k, v in (options or {}).items()}
     for key in opts:
-        if key.lower() in {o.lower() for o in TABLE_ONLY_OPTIONS}:
-            raise UnsupportedOptionError(
-                f"writer option {key!r} needs a transactional table format; a Parquet table cannot honour it"
-            )
+        known = {o.lower() for o in (*PARQUET_OPTIONS, *_TABLE_RULE_OPTIONS)}
+        if key.lower() not in known and not key.lower().startswith("parquet."):
+            raise UnsupportedOptionError(f"a Parquet table cannot honour the writer option {key!r}")
     return opts
 
 
@@ -294,6 +331,10 @@ def _check_partitions(df_cols: Sequence[str], parts: Sequence[str]) -> list[str]
     return out
 
 
+def _rebalanced(df: DataFrame, parts: Sequence[str], wanted: bool) -> DataFrame:
+    return df.hint("rebalance", *parts) if wanted and parts else df
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -333,8 +374,6 @@ def write_table(
         raise ValueError("replaceWhere needs overwrite mode")
 
     spark = df.sparkSession
-    if rebalance and parts:
-        df = df.hint("rebalance", *parts)
     writer = _Writer(df, path, spark_mode, parts, opts)
     existing = table_info(spark, path)
 
@@ -343,11 +382,7 @@ def write_table(
 
     if existing is None:
         parts = _check_partitions(df.columns, parts)
-        # Nothing to protect: write in place. An empty directory or the hidden
-        # leftovers of a stopped job are replaced by Spark's overwrite.
-        direct_mode = "append" if spark_mode == "append" and storage.exists(spark, path) else "overwrite"
-        rows = writer.write_direct(df, direct_mode, parts)
-        writer.save_info(df.schema, parts)
+        rows = writer.write_new(_rebalanced(df, parts, rebalance), df.schema, parts, None)
         return WriteResult(path, spark_mode, rows)
 
     if spark_mode == "ignore":
@@ -366,10 +401,11 @@ def write_table(
         parts = list(existing.partition_by)
         df, schema = _conform(df, existing.schema, merge_schema)
 
+    df = _rebalanced(df, parts, rebalance)
     if spark_mode == "append":
-        rows = writer.write_direct(df, "append", parts)
+        rows = writer.write_to(existing.folder, df, "append", parts)
         if schema != existing.schema:
-            writer.save_info(schema, parts)
+            writer.save_info(schema, parts, existing.folder)
         return WriteResult(path, spark_mode, rows)
 
     if replace_where is not None and _partition_only(spark, replace_where, schema, parts):
@@ -381,8 +417,9 @@ def write_table(
         incoming = df.select(*parts).distinct()
         condition = [selected[p].eqNullSafe(incoming[p]) for p in parts]
         if selected.join(incoming, condition, "left_anti").limit(1).count() == 0:
-            rows = writer.write_direct(df, "overwrite", parts, dynamic=True)
-            writer.save_info(schema, parts)
+            rows = writer.write_to(existing.folder, df, "overwrite", parts, dynamic=True)
+            if schema != existing.schema:
+                writer.save_info(schema, parts, existing.folder)
             return WriteResult(path, spark_mode, rows)
 
     if replace_where is not None:
@@ -390,19 +427,19 @@ def write_table(
         kept, _ = _conform(kept, schema, merge_schema=False)
         counter = RowCounter("rows_replacing")
         combined = kept.unionByName(counter.attach(df))
-        writer.write_staged(combined, schema, parts, dynamic=False)
+        writer.write_new(combined, schema, parts, existing)
         counter.mark_ran()
-        writer.save_info(schema, parts)
         return WriteResult(path, spark_mode, counter.value)
 
     if dynamic and parts:
         # Spark's dynamic partition overwrite already writes into a staging
         # folder of its own and swaps the touched partitions in at job commit,
         # so a failed job or a plan reading those partitions is safe as is.
-        rows = writer.write_direct(df, "overwrite", parts, dynamic=True)
+        rows = writer.write_to(existing.folder, df, "overwrite", parts, dynamic=True)
+        if schema != existing.schema:
+            writer.save_info(schema, parts, existing.folder)
     else:
-        rows = writer.write_staged(df, schema, parts, dynamic=False)
-    writer.save_info(schema, parts)
+        rows = writer.write_new(df, schema, parts, existing)
     return WriteResult(path, spark_mode, rows)
 
 

@@ -104,6 +104,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file beside ``path`` and rename it over the old one, so that readers see either whole."""
+    jvm = _jvm(spark)
+    beside = f"{path}.{uuid.uuid4().hex[:8]}"
+    write_text(spark, beside, text)
+    fs, target = hadoop_path(spark, path)
+    source = hadoop_path(spark, beside)[1]
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(source), fs.makeQualified(target), overwrite)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging, scratch)."""
     fs, jpath = hadoop_path(spark, path)

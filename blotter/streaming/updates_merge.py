@@ -36,7 +36,8 @@ def start_update_merge(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start merging the Parquet update files landing in ``updates_dir`` into ``table``."""
-    reader = spark.readStream.schema(schema)
+    # Files that kept an old timestamp are merged too.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(updates_dir)

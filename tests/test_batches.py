@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from blotter.plans.batches import insert_new, refresh_partitions, replace_batches, with_batch_month
+from blotter.plans.batches import insert_new, refresh_partitions, replace_batches, with_batch_bucket
 from blotter.plans.requests import apply_requests
-from blotter.sinks.tables import read_table
+from blotter.sinks.tables import data_folder, read_table
 
 SCHEMA = "DR_NO bigint, AREA string, source_file string, loaded_at timestamp_ntz"
 T = dt.datetime(2024, 1, 31, 23)
@@ -25,7 +25,7 @@ def _bag(df):
 
 def test_reloading_a_batch_replaces_it(spark, workdir):
     table = os.path.join(workdir, "t")
-    rows = with_batch_month(spark.createDataFrame(ROWS, SCHEMA), "source_file").drop("loaded_at")
+    rows = with_batch_bucket(spark.createDataFrame(ROWS, SCHEMA), "source_file").drop("loaded_at")
     replace_batches(spark, table, rows.where("source_file <> 'b.csv'"), "source_file")
     replace_batches(spark, table, rows.where("source_file = 'b.csv'"), "source_file")
     replace_batches(spark, table, rows, "source_file")
@@ -43,11 +43,27 @@ def test_insert_only_keeps_the_first_version(spark, workdir):
     assert got == {1: "a.csv", 2: "a.csv", 3: "b.csv"}
 
 
+def test_a_batch_reloaded_in_a_later_month_replaces_itself(spark, workdir):
+    table = os.path.join(workdir, "t")
+    for months in (0, 3):
+        later = [(*row[:3], row[3] + dt.timedelta(days=30 * months)) for row in ROWS[:3]]
+        replace_batches(spark, table, with_batch_bucket(spark.createDataFrame(later, SCHEMA), "source_file"), "source_file")
+    assert read_table(spark, table).count() == 3
+
+
+def test_refresh_keeps_earlier_rows_without_a_partition_value(spark, workdir):
+    table = os.path.join(workdir, "t")
+    rows = spark.createDataFrame([(1, None), (2, "a"), (3, None)], "DR_NO long, m string")
+    for n in (1, 2, 3):
+        refresh_partitions(spark, table, rows.where(f"DR_NO = {n}"), "m")
+    assert _bag(read_table(spark, table)) == _bag(rows)
+
+
 def test_refresh_rewrites_only_touched_partitions(spark, workdir):
     table = os.path.join(workdir, "t")
     rows = spark.createDataFrame(ROWS, SCHEMA).selectExpr("DR_NO", "AREA", "date_format(loaded_at, 'yyyy-MM') AS m")
     refresh_partitions(spark, table, rows.where("DR_NO = 2"), "m")
-    untouched = os.path.join(table, "m=2024-01")
+    untouched = os.path.join(data_folder(spark, table), "m=2024-01")
     before = sorted(os.listdir(untouched))
     refresh_partitions(spark, table, rows.where("m = '2024-03'"), "m")
     assert sorted(os.listdir(untouched)) == before

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.errors import SchemaMismatchError, TableExistsError, UnsupportedOptionError
-from blotter.sinks.tables import read_table, table_exists, write_table
+from blotter.sinks import tables
+from blotter.sinks.tables import data_folder, read_table, table_exists, write_table
 
 SCHEMA = "DR_NO bigint, AREA string, Mocodes string"
 # Small made-up report rows, with a repeat, nulls, padding and case variants.
@@ -163,7 +164,8 @@ def test_replace_where_on_partitions_rewrites_only_those(spark, rows, workdir):
     path = os.path.join(workdir, "t")
     data = rows.withColumn("m", F.when(F.col("DR_NO") <= 2, "2020-01").otherwise("2020-02"))
     write_table(data, path, partition_by=["m"])
-    other = [os.path.join(path, "m=2020-02", f) for f in os.listdir(os.path.join(path, "m=2020-02"))]
+    untouched = os.path.join(data_folder(spark, path), "m=2020-02")
+    other = [os.path.join(untouched, f) for f in os.listdir(untouched)]
     before = {f: os.stat(f).st_mtime_ns for f in other}
     write_table(data.where("m = '2020-01'"), path, options={"replaceWhere": "m = '2020-01'"})
     assert {f: os.stat(f).st_mtime_ns for f in other if os.path.exists(f)} == before
@@ -188,8 +190,35 @@ def test_table_only_options_are_refused(spark, rows, workdir):
     assert read_table(spark, path).count() == len(ROWS)
 
 
+def test_unknown_options_and_empty_partition_values_are_refused(spark, rows, workdir):
+    path = os.path.join(workdir, "t")
+    with pytest.raises(UnsupportedOptionError):
+        write_table(rows, path, options={"clusterBy": "AREA"})
+    with pytest.raises(Exception, match="empty string"):
+        write_table(rows.withColumn("p", F.lit("")), path, partition_by=["p"])
+    assert not table_exists(spark, path)
+
+
+@pytest.mark.parametrize("step", ["write_to", "save_info", "createDataFrame"])
+@pytest.mark.parametrize("options", [{}, {"overwriteSchema": "true"}, {"replaceWhere": "DR_NO = 1"}])
+def test_an_overwrite_that_fails_leaves_a_whole_table(spark, rows, workdir, monkeypatch, step, options):
+    path = os.path.join(workdir, "t")
+    write_table(rows, path)
+    old, new = _bag(rows), _bag(rows.where("DR_NO = 1"))
+
+    def fail(*args, **kwargs):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark) if step == "createDataFrame" else tables._Writer, step, fail)
+        with pytest.raises(OSError):
+            write_table(rows.where("DR_NO = 1"), path, options=options)
+    expected = old if step != "createDataFrame" or "replaceWhere" in options else new
+    assert _bag(read_table(spark, path)) == expected
+
+
 def test_records_per_file_cap(spark, workdir):
     path = os.path.join(workdir, "t")
     write_table(spark.range(25).coalesce(1), path, options={"maxRecordsPerFile": 10})
-    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    files = [f for f in os.listdir(data_folder(spark, path)) if f.endswith(".parquet")]
     assert len(files) == 3
