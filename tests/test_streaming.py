@@ -58,3 +58,16 @@ def test_stream_merge_equals_replay(spark, workdir):
         start_update_merge(spark, landing, UPDATE_SCHEMA, table, checkpoint, buckets=4).awaitTermination()
     got = sorted(tuple(r) for r in merged_view(read_table(spark, table)).collect())
     assert got == replay(base, updates)
+
+
+def test_ingest_takes_files_with_old_timestamps_once(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    table, checkpoint = os.path.join(workdir, "t"), os.path.join(workdir, "ck")
+    for i, age in enumerate((0, 30, 10)):
+        _land(landing, f"{i}.csv", [(i, "West", None, f"{i}.csv", 1)])
+        written = os.stat(os.path.join(landing, f"{i}.csv")).st_mtime - age * 86_400
+        os.utime(os.path.join(landing, f"{i}.csv"), (written, written))
+        for _ in range(2):
+            start_csv_ingest(spark, landing, SCHEMA, table, checkpoint).awaitTermination()
+    assert sorted(r["DR_NO"] for r in read_ingested(spark, table).collect()) == [0, 1, 2]
