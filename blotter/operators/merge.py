@@ -45,8 +45,8 @@ def summarize_updates(updates: DataFrame, fields: Sequence[str] = UPDATABLE_FIEL
     return updates.groupBy("DR_NO").agg(*aggs)
 
 
-def as_current(base: DataFrame, fields: Sequence[str] = UPDATABLE_FIELDS) -> DataFrame:
-    """A report table as the start of a merge: no field set by an update yet."""
+def as_current(base: DataFrame, fields: Sequence[str] = UPDATABLE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """A report table as the start of a merge: no field set by an update yet. Columns in ``keep`` come along."""
     version_type = "struct<updated_at:timestamp_ntz,update_id:bigint>"
     return base.select(
         "DR_NO",
@@ -54,6 +54,7 @@ def as_current(base: DataFrame, fields: Sequence[str] = UPDATABLE_FIELDS) -> Dat
         *[F.lit(None).cast(version_type).alias(f"{n}_v") for n in fields],
         F.lit(None).cast(version_type).alias("last_v"),
         F.lit(False).alias("deleted"),
+        *keep,
     )
 
 

@@ -44,7 +44,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,17 +96,20 @@ class TableInfo:
     partition_by: tuple[str, ...]
     #: The data folder under the table; empty for a plain Parquet directory.
     folder: str = ""
+    #: The data folder before a compaction, kept for readers that started on it until the next new folder.
+    retired: str = ""
 
     def to_json(self) -> str:
         return json.dumps(
-            {"format": "parquet", "schema": json.loads(self.schema.json()), "partition_by": list(self.partition_by), "folder": self.folder}
+            {"format": "parquet", "schema": json.loads(self.schema.json()), "partition_by": list(self.partition_by),
+             "folder": self.folder, "retired": self.retired}
         )
 
     @staticmethod
     def from_json(text: str) -> TableInfo:
         doc = json.loads(text)
         schema = T.StructType.fromJson(doc["schema"])
-        return TableInfo(schema=schema, partition_by=tuple(doc.get("partition_by") or ()), folder=doc.get("folder") or "")
+        return TableInfo(schema=schema, partition_by=tuple(doc.get("partition_by") or ()), folder=doc.get("folder") or "", retired=doc.get("retired") or "")
 
 
 def normalize_mode(mode: str | None) -> str:
@@ -292,22 +295,25 @@ class _Writer:
         counter.mark_ran()
         return counter.value
 
-    def write_new(self, df: DataFrame, schema: T.StructType, parts: Sequence[str], old: TableInfo | None) -> int:
-        """Write ``df`` to a new data folder, make it the table's, and then drop the rows of the old one."""
+    def write_new(self, df: DataFrame, schema: T.StructType, parts: Sequence[str], old: TableInfo | None, keep_old: bool = False) -> int:
+        """Write ``df`` to a new data folder, make it the table's, and then drop the rows of the old one.
+
+        ``keep_old`` leaves that to the next call.
+        """
         folder = f"_rows-{uuid.uuid4().hex[:16]}"
         try:
             rows = self.write_to(folder, df, "overwrite", parts, dynamic=False)
         except Exception:
             storage.remove_own(self.spark, _folder_path(self.path, folder))
             raise
-        self.save_info(schema, parts, folder)
-        if old is not None and old.folder:
+        self.save_info(schema, parts, folder, retired=old.folder if old and keep_old else "")
+        for unused in filter(None, (old.retired, "" if keep_old else old.folder) if old else ()):
             nothing = self.spark.createDataFrame([], old.schema)
-            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_folder_path(self.path, old.folder))
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_folder_path(self.path, unused))
         return rows
 
-    def save_info(self, schema: T.StructType, parts: Sequence[str], folder: str) -> None:
-        info = TableInfo(schema=schema, partition_by=tuple(parts), folder=folder)
+    def save_info(self, schema: T.StructType, parts: Sequence[str], folder: str, retired: str) -> None:
+        info = TableInfo(schema=schema, partition_by=tuple(parts), folder=folder, retired=retired)
         storage.mkdirs(self.spark, self.path)
         storage.replace_text(self.spark, _metadata_path(self.path), info.to_json())
 
@@ -405,7 +411,7 @@ def write_table(
     if spark_mode == "append":
         rows = writer.write_to(existing.folder, df, "append", parts)
         if schema != existing.schema:
-            writer.save_info(schema, parts, existing.folder)
+            writer.save_info(schema, parts, existing.folder, existing.retired)
         return WriteResult(path, spark_mode, rows)
 
     if replace_where is not None and _partition_only(spark, replace_where, schema, parts):
@@ -419,7 +425,7 @@ def write_table(
         if selected.join(incoming, condition, "left_anti").limit(1).count() == 0:
             rows = writer.write_to(existing.folder, df, "overwrite", parts, dynamic=True)
             if schema != existing.schema:
-                writer.save_info(schema, parts, existing.folder)
+                writer.save_info(schema, parts, existing.folder, existing.retired)
             return WriteResult(path, spark_mode, rows)
 
     if replace_where is not None:
@@ -437,12 +443,44 @@ def write_table(
         # so a failed job or a plan reading those partitions is safe as is.
         rows = writer.write_to(existing.folder, df, "overwrite", parts, dynamic=True)
         if schema != existing.schema:
-            writer.save_info(schema, parts, existing.folder)
+            writer.save_info(schema, parts, existing.folder, existing.retired)
     else:
         rows = writer.write_new(df, schema, parts, existing)
     return WriteResult(path, spark_mode, rows)
 
 
+def files_by_partition(spark: SparkSession, path: str) -> DataFrame:
+    """For each data file that holds rows of the Parquet table: its partition values, ``_file`` and ``_rows``."""
+    rows = read_table(spark, path)
+    parts = [quoted(p) for p in table_info(spark, path).partition_by]
+    return rows.groupBy(*parts, F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def compact_table(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> bool:
+    """Rewrite a Parquet table so that each partition has the fewest files of at most ``rows_per_file`` rows.
+
+    Returns whether it had to; a table that is compact already is left as it is.
+    Each row's place among its partition's rows decides its file, so a large
+    partition is written by many tasks. The table switches to the new files at
+    once. The old ones stay, for readers that started on them, until the next
+    overwrite or compaction.
+    """
+    info = table_info(spark, path)
+    parts = [quoted(p) for p in info.partition_by]
+    files = files_by_partition(spark, path)
+    fewest = F.ceil(F.sum("_rows") / rows_per_file)
+    if files.groupBy(*parts).agg((F.count(F.lit(1)) > fewest).alias("many"), (F.max("_rows") > rows_per_file).alias("large")).where("many or large").isEmpty():
+        return False
+    earlier = Window.partitionBy(*parts).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    rows = read_table(spark, path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_nth"))
+    rows = rows.join(before, "_file").withColumn("_chunk", F.floor((F.col("_before") + F.col("_nth")) / rows_per_file))
+    rows = rows.repartition(*parts, "_chunk").select(*[quoted(f.name) for f in info.schema.fields])
+    writer = _Writer(rows, path, "overwrite", info.partition_by, {"maxRecordsPerFile": str(rows_per_file)})
+    writer.write_new(rows, info.schema, info.partition_by, info, keep_old=True)
+    return True
+
+
 def _write_delta(df: DataFrame, path: str, mode: str, parts: list[str], options: Mapping[str, Any]) -> WriteResult:
     spark = df.sparkSession
     if mode == "ignore" and table_exists(spark, path, "delta"):
