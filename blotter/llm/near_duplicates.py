@@ -158,9 +158,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
 
     # In each bucket all texts link to one, another in each sketch, so that a poor choice in one is made up for by the others.
     # Buckets of two neighbouring sketches part texts that have only one passage in common from near-duplicates.
+    # They rank leaders alike, so that a large group has few pairs more.
     both = F.transform("keys", lambda key, i: F.xxhash64(key, F.element_at("keys", (i + 1) % n_sketches + 1)))
     keys = texts.select("first", F.posexplode(F.concat("keys", both)).alias("nth", "key"))
-    leaders = keys.groupBy("nth", "key").agg(F.min_by("first", F.xxhash64("first", "nth")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    leaders = keys.groupBy("nth", "key").agg(F.min_by("first", F.xxhash64("first", F.least("nth", F.lit(n_sketches)))).alias("leader"), F.count("*").alias("n")).where("n > 1")
     pairs = keys.join(leaders, ["nth", "key"]).where("first <> leader")
     pairs = stored(pairs.select(F.least("first", "leader").alias("a"), F.greatest("first", "leader").alias("b")).distinct(), "candidates")
 
