@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -43,6 +44,17 @@ _ASIDE_LABELS = re.compile(
     re.I,
 )
 _HEADER_LABELS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+#: Parts of labels that say what an element has, lacks or is about, not what it is.
+_ABOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without|category|tag)[_-]\S*", re.I)
+#: Readers' words can be longer than the article.
+_COMMENT_LABELS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+
+
+class _Label(NamedTuple):
+    """A label that speaks for setting its element aside, by the element's place in the page."""
+
+    at: int
+    comments: bool
 
 
 class Block(NamedTuple):
@@ -52,37 +64,47 @@ class Block(NamedTuple):
     tag: str
     #: 2 inside an article, 1 inside the main element, 0 elsewhere.
     main: int
+    #: Where the outermost article around it starts, or -1.
+    article: int
+    labels: tuple[_Label, ...]
 
 
 class _Element(NamedTuple):
     tag: str
     part: str
     main: int
+    article: int
+    labels: tuple[_Label, ...]
     aside: bool
 
 
-def _element(tag: str, rest: str, above: _Element) -> _Element:
+def _element(tag: str, rest: str, at: int, above: _Element) -> _Element:
     labels = {k.lower(): (v or "").strip("\"'") for k, v in _LABEL.findall(rest)} if len(rest) > 1 else {}
     main = max(above.main, 2 if tag == "article" else tag == "main")
     name = " ".join(filter(None, (labels.get("class"), labels.get("id"))))
     aside = above.aside or tag in _ASIDE_TAGS or labels.get("role", "").lower() in _ASIDE_ROLES or (tag == "header" and not main)
-    if not aside and tag not in ("html", "body", "main"):
-        aside = bool(_ASIDE_LABELS.search(name) or (not main and _HEADER_LABELS.search(name)))
+    article = at if tag == "article" and above.article < 0 else above.article
+    marks = above.labels
+    if name and not aside and tag not in ("html", "body", "main", "article"):
+        says = _ABOUT.sub("", name)
+        if _ASIDE_LABELS.search(says) or (not main and _HEADER_LABELS.search(says)):
+            marks = (*marks, _Label(at, bool(_COMMENT_LABELS.search(says))))
     hidden = "hidden" in labels or labels.get("aria-hidden", "").lower() == "true" or re.search(r"display\s*:\s*none", labels.get("style", ""), re.I)
     labelled = name or tag in ("article", "main", "nav", "footer", "header", "aside", "form", "section")
-    return _Element(tag, f"{above.part}/{tag}.{name}" if labelled else above.part, main, aside or bool(hidden))
+    return _Element(tag, f"{above.part}/{tag}.{name}" if labelled else above.part, main, article, marks, aside or bool(hidden))
 
 
 def blocks(page: str) -> Iterator[tuple[Block, bool]]:
-    """The blocks of text of a page in order, and whether tags or labels set each aside."""
-    top = _Element("", "", 0, False)
+    """The blocks of text of a page in order, and whether tags, roles or hiding set each aside."""
+    top = _Element("", "", 0, -1, (), False)
     stack, parts, at = [top], [], 0
 
     def flush() -> Iterator[tuple[Block, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(text, stack[-1].part, stack[-1].tag, stack[-1].main), stack[-1].aside
+            e = stack[-1]
+            yield Block(text, e.part, e.tag, e.main, e.article, e.labels), e.aside
 
     def close(tags: set[str], until: set[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -104,7 +126,7 @@ def blocks(page: str) -> Iterator[tuple[Block, bool]]:
             parts.append(" ")
         if token["end"]:
             if any(e.tag == tag for e in stack):
-                if tag not in _BLOCK and stack[-1].aside:
+                if tag not in _BLOCK and (stack[-1].aside or stack[-1].labels):
                     yield from flush()
                 close({tag}, set())
         elif tag not in _VOID:
@@ -113,8 +135,8 @@ def blocks(page: str) -> Iterator[tuple[Block, bool]]:
             elif tag in _BLOCK:
                 close({"p"}, {"table", "div", "article", "section", "td", "li", "blockquote"})
                 close(*_ENDS.get(tag, (set(), {""})))
-            element = _element(tag, token["rest"], stack[-1])
-            if tag in _BLOCK or element.aside and not stack[-1].aside:
+            element = _element(tag, token["rest"], token.start(), stack[-1])
+            if tag in _BLOCK or element.aside and not stack[-1].aside or element.labels != stack[-1].labels:
                 if tag not in _BLOCK:
                     yield from flush()
                 stack.append(element)
@@ -122,12 +144,37 @@ def blocks(page: str) -> Iterator[tuple[Block, bool]]:
     yield from flush()
 
 
+def _size(found: list[Block]) -> int:
+    return sum(len(b.text) for b in found)
+
+
+def _without_labelled(found: list[Block]) -> list[Block]:
+    """The blocks that no label sets aside.
+
+    A label doesn't count on an element that holds most of the text (comments: nearly
+    all), or an article longer than all that would be left.
+    """
+    held, articles = Counter(), Counter()
+    for b in found:
+        held.update(dict.fromkeys(b.labels, len(b.text)))
+        if b.article >= 0:
+            articles[b.article] += len(b.text)
+    total = _size(found)
+    void = {label for label, n in held.items() if n > total * (0.9 if label.comments else 0.5)}
+    left = [b for b in found if void.issuperset(b.labels)]
+    for article, n in articles.most_common(1):
+        if n > _size(left):
+            void |= {label for b in found if b.article == article for label in b.labels if label.at < article and not label.comments}
+            left = [b for b in found if void.issuperset(b.labels)]
+    return left
+
+
 def main_text(page: str, unimportant: set[int]) -> str:
     """The blocks of the article, or else of the main element or the page, without unimportant parts; joined by empty lines.
 
     ``unimportant`` has checksums of parts. If these hold all the text there is, it stays.
     """
-    kept = [b for b, aside in blocks(page) if not aside]
+    kept = _without_labelled([b for b, aside in blocks(page) if not aside])
     level = max((b.main for b in kept), default=0)
     kept = [b for b in kept if b.main == level]
     important = [b for b in kept if crc32(b.part.encode()) not in unimportant]
