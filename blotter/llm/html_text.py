@@ -169,16 +169,29 @@ def _without_labelled(found: list[Block]) -> list[Block]:
     return left
 
 
+def _with_headings(found: list[Block], level: int) -> list[Block]:
+    """The blocks at ``level`` or further in, and headings before them: in the main element all, elsewhere those next to them."""
+    kept, leads = [], False
+    for b in reversed(found):
+        if b.main >= level or leads and re.fullmatch("h[1-6]", b.tag):
+            kept.append(b)
+            leads = True
+        elif b.main == 0:
+            leads = False
+    return kept[::-1]
+
+
 def main_text(page: str, unimportant: set[int]) -> str:
     """The blocks of the article, or else of the main element or the page, without unimportant parts; joined by empty lines.
 
-    ``unimportant`` has checksums of parts. If these hold all the text there is, it stays.
+    The article or main element counts if it holds at least half of the text. The
+    headings that lead to it stay. ``unimportant`` has checksums of parts. If these
+    hold all the text there is, it stays.
     """
     kept = _without_labelled([b for b, aside in blocks(page) if not aside])
-    level = max((b.main for b in kept), default=0)
-    kept = [b for b in kept if b.main == level]
-    important = [b for b in kept if crc32(b.part.encode()) not in unimportant]
-    return "\n\n".join(b.text for b in important or kept)
+    kept = [b for b in kept if crc32(b.part.encode()) not in unimportant] or kept
+    level = next(i for i in (2, 1, 0) if 2 * _size([b for b in kept if b.main >= i]) >= _size(kept))
+    return "\n\n".join(b.text for b in _with_headings(kept, level))
 
 
 def unimportant_parts(pages: DataFrame, least: float = 0.4, min_pages: int = 8) -> DataFrame:
