@@ -1,7 +1,8 @@
 """Finds benchmark items in a corpus, also with other numbers, names and units.
 
 Texts become templates: numbers, capitalised names and units of measure turn into
-typed slots. Windows of template words are joined by hash. A benchmark item counts
+typed slots. Windows of template words are joined by hash, also with names as plain
+words, so that a copy in other case is found. A benchmark item counts
 as leaked if a document holds most of its windows and fills its slots
 consistently: one value of the item always becomes the same value in the document.
 """
@@ -23,7 +24,7 @@ TOKEN = r"\p{N}+(?:[.,]\p{N}+)*+|[\p{L}\p{M}]+"
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l gal s sec seconds min minutes h hours days weeks months years "
          "meters metres kilometers miles feet inches grams kilograms pounds liters litres percent dollars euros cents").split()
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
-_WINDOW_COLUMNS = "id {}, place int, window long, slots array<long>"
+_WINDOW_COLUMNS = "id {}, place int, window long, own long, slots array<long>"
 
 
 def _codes(text: Column) -> Column:
@@ -37,34 +38,42 @@ def _codes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0)), code)
 
 
-def _windows(codes: pa.ListArray, width: int, units: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each window's row, place in its text, template hash and first token; then the slot values by token, 0 elsewhere."""
+def _hashes(template: np.ndarray, width: int) -> np.ndarray:
+    template = template * np.int64(0x2545F4914F6CDD1D)
+    n = max(0, len(template) - width + 1)
+    window = np.zeros(n, np.int64)
+    for i in range(width):
+        window = (window ^ (window >> np.int64(29))) * np.int64(0x369DEA0F31A53F85) + template[i : i + n]
+    return window ^ (window >> np.int64(32))
+
+
+def _rows(batch: pa.RecordBatch, width: int, units: np.ndarray, filter_: np.ndarray | None) -> pa.RecordBatch:
+    """The windows of all texts with their slot values (0 for a word); those with names a second time, with names as words.
+
+    ``own`` is the hash of the first form in both.
+    """
+    codes = batch.column(1)
     starts = codes.offsets.to_numpy() - codes.offsets[0].as_py()
     flat = codes.flatten().to_numpy()
     kind, value = flat & 3, flat >> 2
     after = np.flatnonzero(kind[:-1] == _NUMBER) + 1
     kind[after[np.isin(value[after], units) & (kind[after] != _NUMBER)]] = _UNIT
-    template = np.where(kind == _WORD, value, kind) * np.int64(0x2545F4914F6CDD1D)
-    n = max(0, len(flat) - width + 1)
-    window = np.zeros(n, np.int64)
-    for i in range(width):
-        window = (window ^ (window >> np.int64(29))) * np.int64(0x369DEA0F31A53F85) + template[i : i + n]
-    window ^= window >> np.int64(32)
     sizes = np.diff(starts)
     row = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(flat)) - np.repeat(starts[:-1], sizes)
-    whole = np.flatnonzero(place[:n] + width <= sizes[row[:n]])
-    return row[whole], place[whole], window[whole], whole, np.where(kind == _WORD, 0, value)
-
-
-def _rows(batch: pa.RecordBatch, width: int, units: np.ndarray, filter_: np.ndarray | None) -> pa.RecordBatch:
-    row, place, window, at, slots = _windows(batch.column(1), width, units)
-    if filter_ is not None:
-        hit = in_filter(filter_, window)
-        row, place, window, at = row[hit], place[hit], window[hit], at[hit]
-    values = slots[at[:, None] + np.arange(width)]
-    values = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * width), pa.array(values.ravel()))
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(place.astype(np.int32)), pa.array(window), values], ["id", "place", "window", "slots"])
+    n = max(0, len(flat) - width + 1)
+    whole = place[:n] + width <= sizes[row[:n]]
+    own, found = None, []
+    for is_word in (kind == _WORD, (kind == _WORD) | (kind == _NAME)):
+        window = _hashes(np.where(is_word, value, kind), width)
+        keep = whole if own is None else whole & (window != own)
+        own = window if own is None else own
+        at = np.flatnonzero(keep if filter_ is None else keep & in_filter(filter_, window))
+        found.append((at, window[at], np.where(is_word, 0, value)[at[:, None] + np.arange(width)]))
+    at, window, values = (np.concatenate(x) for x in zip(*found, strict=True))
+    slots = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * width), pa.array(values.ravel()))
+    columns = [batch.column(0).take(pa.array(row[at])), pa.array(place[at].astype(np.int32)), pa.array(window), pa.array(own[at]), slots]
+    return pa.RecordBatch.from_arrays(columns, ["id", "place", "window", "own", "slots"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8, consistency: float = 0.8) -> DataFrame:
@@ -72,7 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage:
 
     Needs ``doc_id`` and ``text``, and ``item_id`` and ``text`` of ``benchmark``.
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's distinct
-    template windows of ``width`` words found in the document) and ``consistency``
+    template windows of ``width`` words found in the document, in whatever case) and ``consistency``
     (share of the item's slot values that stay one value along the passage), for
     pairs with at least the given ones.
 
@@ -89,7 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage:
 
     items = benchmark.select("item_id", _codes(F.col("text")).alias("codes")).mapInArrow(item_windows, of(benchmark, "item_id"))
     items = stored(items.withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"}), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("own").alias("n_windows"))
 
     shared = hash_filter(items.select("window"))
 
@@ -97,9 +106,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage:
         for batch in small_batches(batches, 1):
             yield _rows(batch, width, units, shared.value)
 
-    found = docs.select("doc_id", _codes(F.col("text")).alias("codes")).mapInArrow(doc_windows, of(docs, "doc_id")).withColumnRenamed("id", "doc_id")
+    found = docs.select("doc_id", _codes(F.col("text")).alias("codes")).mapInArrow(doc_windows, of(docs, "doc_id")).drop("own").withColumnRenamed("id", "doc_id")
     hits = stored(found.join(items, "window"), "benchmark-hits")
-    covered = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n")).join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("n_windows"))
+    covered = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("own").alias("n")).join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("n_windows"))
     covered = covered.where(F.col("coverage") >= coverage).select("doc_id", "item_id", "coverage")
 
     pairs = F.explode(F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)).alias("pair")
