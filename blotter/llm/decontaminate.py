@@ -3,7 +3,7 @@
 Texts become templates: numbers, capitalised names and units of measure turn into
 typed slots. Windows of template words are joined by hash, also with names as plain
 words, so that a copy in other case is found. A benchmark item counts
-as leaked if a document holds most of its windows and fills its slots
+as leaked if a document holds most of its windows, or a long passage of it, and fills its slots
 consistently: one value of the item always becomes the same value in the document.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.shared import hash_filter, in_filter, small_batches, stored
@@ -76,14 +76,15 @@ def _rows(batch: pa.RecordBatch, width: int, units: np.ndarray, filter_: np.ndar
     return pa.RecordBatch.from_arrays(columns, ["id", "place", "window", "own", "slots"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8, consistency: float = 0.8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8, consistency: float = 0.8, passage: int = 20) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     Needs ``doc_id`` and ``text``, and ``item_id`` and ``text`` of ``benchmark``.
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's distinct
     template windows of ``width`` words found in the document, in whatever case) and ``consistency``
     (share of the item's slot values that stay one value along the passage), for
-    pairs with at least the given ones.
+    pairs with at least the given ones. An unbroken passage of ``passage`` words is
+    enough whatever its share of the item; windows of slots alone don't count towards it.
 
     Null and empty texts, and items of fewer than ``width`` words, match nothing.
     Rows with equal ids count as one text.
@@ -109,10 +110,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage:
     found = docs.select("doc_id", _codes(F.col("text")).alias("codes")).mapInArrow(doc_windows, of(docs, "doc_id")).drop("own").withColumnRenamed("id", "doc_id")
     hits = stored(found.join(items, "window"), "benchmark-hits")
     covered = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("own").alias("n")).join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("n_windows"))
-    covered = covered.where(F.col("coverage") >= coverage).select("doc_id", "item_id", "coverage")
+
+    # Along an unbroken passage, the place less its rank stays the same.
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    steps = hits.groupBy("doc_id", "item_id", shift, "item_place").agg(F.max(F.array_contains("item_slots", 0)).cast("int").alias("has_word"))
+    rank = F.row_number().over(Window.partitionBy("doc_id", "item_id", "shift").orderBy("item_place"))
+    runs = steps.withColumn("run", F.col("item_place") - rank).groupBy("doc_id", "item_id", "shift", "run").agg(F.sum("has_word").alias("n"))
+    longest = runs.groupBy(F.col("doc_id").alias("_doc"), F.col("item_id").alias("_item")).agg((F.max("n") + width - 1).alias("longest"))
+    same = covered["doc_id"].eqNullSafe(longest["_doc"]) & covered["item_id"].eqNullSafe(longest["_item"])
+    covered = covered.join(longest, same).where((F.col("coverage") >= coverage) | (F.col("longest") >= passage)).select("doc_id", "item_id", "coverage")
 
     pairs = F.explode(F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)).alias("pair")
-    filled = hits.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), pairs)
+    filled = hits.select("doc_id", "item_id", shift, pairs)
     filled = filled.groupBy("doc_id", "item_id", "shift", "pair.item_slots").agg((F.min("pair.slots") == F.max("pair.slots")).cast("int").alias("same"))
     filled = filled.groupBy(F.col("doc_id").alias("_doc"), F.col("item_id").alias("_item")).agg(F.avg("same").alias("consistency"))
     same = covered["doc_id"].eqNullSafe(filled["_doc"]) & covered["item_id"].eqNullSafe(filled["_item"])
