@@ -70,7 +70,8 @@ def train(labelled: DataFrame, label: str = "label") -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"weights": [weights(z, n).astype("<f4").tobytes()]})
 
     rows = labelled.select(word_codes(F.col("text"), TOKEN).alias("codes"), F.col(label).cast("int"), F.xxhash64("text").alias("o"))
-    row = rows.where(F.col(label).isNotNull()).coalesce(1).sortWithinPartitions("o").mapInArrow(fit, "weights binary").first()
+    # A shuffle, so that many tasks still find the rows.
+    row = rows.where(F.col(label).isNotNull()).repartition(1).sortWithinPartitions("o", label).mapInArrow(fit, "weights binary").first()
     return np.frombuffer(row[0], "<f4") if row else np.zeros(1 << BITS, np.float32)
 
 
