@@ -27,10 +27,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates, once.
+
+    Rows without an id are grouped by their text, and dropped if a row with an id has it.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
     others = groups.where("doc_id <> group_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").select(*docs.columns)
+
+    text = F.coalesce("text", F.lit(""))
+    hashes = [F.xxhash64(text).alias("_x"), F.xxhash64(F.lit(1), text).alias("_y")]
+    unnamed = docs.where("doc_id is null").select("*", *hashes)
+    named = docs.where("doc_id is not null").select(*hashes)
+    unnamed = unnamed.join(named, ["_x", "_y"], "left_anti").select(*docs.columns)
+
+    # Only rows that may be there more than once are shuffled with their texts.
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).union(unnamed)
+    again = again.groupBy("doc_id", F.when(F.col("doc_id").isNull(), text)).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
