@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontaminate, fingerprints, html_text, line_dedup, mixing, near_duplicates, quality, spans
+from blotter.llm import decontaminate, fingerprints, html_text, line_dedup, mixing, near_duplicates, quality, spans, top_products, whitening
 from blotter.llm.personal_data import find_personal_data
 from blotter.llm.repeated_strings import remove_repeated_strings
 from blotter.llm.secrets import find_secrets
+from blotter.llm.shared import stored
+from blotter.llm.vectors import whole_vectors
 from blotter.tables import read_input
 
 
@@ -80,3 +82,15 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without long strings that the corpus holds more than once."""
     docs = remove_repeated_strings(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the leading components of them all, at unit variance."""
+    vectors = whole_vectors(read_input(spark, tables_dir, "embeddings"), "embedding")
+    return whitening.whiten(stored(vectors.select("vec_id", "x"), "whole-vectors"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners by inner product, among all embeddings, of each whose id is divisible by 50."""
+    vectors = whole_vectors(read_input(spark, tables_dir, "embeddings"), "embedding")
+    return top_products.top_products(vectors, F.col("vec_id") % 50 == 0)
