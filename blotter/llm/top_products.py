@@ -103,9 +103,11 @@ def top_products(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFr
     n_blocks = max(1, -(-n // BLOCK), min(spark.sparkContext.defaultParallelism, -(-n // BUCKET)))
     blocks = rows.repartitionByRange(n_blocks, F.desc("length"), F.xxhash64("vec_id")).withColumn("block", F.spark_partition_id())
     blocks = stored(blocks, "length-blocks")
+    most = dict(blocks.groupBy("block").agg(F.max("length")).collect())
+    n_blocks = max(most, default=0) + 1
     longest = np.zeros(n_blocks)
-    for block, most in blocks.groupBy("block").agg(F.max("length")).collect():
-        longest[block] = most
+    longest[list(most)] = list(most.values())
+    longest = np.maximum.accumulate(longest[::-1])[::-1]  # an empty block counts as the next one
 
     def bucket(batch: pa.RecordBatch | pa.Table) -> Bucket:
         x = pa.concat_arrays(batch["x"].chunks) if isinstance(batch, pa.Table) else batch["x"]
