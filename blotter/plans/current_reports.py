@@ -235,11 +235,12 @@ _LATEST = """(SELECT DISTINCT r.* FROM incident_reports r
   JOIN (SELECT DR_NO, max(loaded_at) AS loaded_at FROM incident_reports GROUP BY DR_NO) l USING (DR_NO, loaded_at))"""
 CURRENT_VIEW_SQL = f"""
 WITH m AS ({MERGED_CASE_UPDATES_SQL})
-SELECT r.* REPLACE (
+SELECT r.DR_NO, r.date_rptd, r.date_occ, r.time_occ, r.area_code, r.AREA, a.area_name,
+       r.* EXCLUDE (DR_NO, date_rptd, date_occ, time_occ, area_code, AREA) REPLACE (
          m.status AS status, m.crm_cd AS crm_cd, m.weapon_cd AS weapon_cd,
          CASE WHEN m.crm_cd IS DISTINCT FROM r.crm_cd THEN c.crm_cd_desc ELSE r.crm_cd_desc END AS crm_cd_desc,
          CASE WHEN m.status IS DISTINCT FROM r.status THEN NULL ELSE r.status_desc END AS status_desc),
-       a.area_name, m.last_updated_at
+       m.last_updated_at
 FROM {_LATEST} r JOIN m USING (DR_NO) LEFT JOIN areas a USING (area_code) LEFT JOIN crime_codes c ON c.crm_cd = m.crm_cd
 """
 _PUBLISHED = f"""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from blotter import tables
 from blotter.plans import batches, current_reports, feed_load
 from blotter.sinks.tables import compact_table, files_by_partition, read_table, write_table
-from tests.support import assert_same_rows, duckdb_rows, spark_rows
+from tests.support import assert_same_rows
 
 CASES = [
+    (current_reports.reports_current_view, current_reports.CURRENT_VIEW_SQL),
     (current_reports.report_changes_since, current_reports.CHANGES_SINCE_SQL),
     (current_reports.compact_report_table, current_reports.COMPACTED_SQL),
     (current_reports.monthly_crime_summary, current_reports.MONTHLY_SUMMARY_SQL),
@@ -26,13 +27,6 @@ def test_job_matches_sql(spark, medium_dir, job, sql):
     assert_same_rows(job(spark, medium_dir), sql, medium_dir)
 
 
-def test_current_view_matches_sql(spark, medium_dir):
-    view = current_reports.reports_current_view(spark, medium_dir)
-    columns, _ = duckdb_rows(f"{current_reports.CURRENT_VIEW_SQL} LIMIT 0", medium_dir)
-    assert view.columns[view.columns.index("AREA") + 1] == "area_name"
-    assert_same_rows(view.select(*columns), current_reports.CURRENT_VIEW_SQL, medium_dir)
-
-
 def test_state_history_matches_step_by_step(spark, small_dir):
     latest, updates = {}, defaultdict(dict)
     for row in tables.incident_reports(spark, small_dir).collect():
