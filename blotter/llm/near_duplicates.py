@@ -4,7 +4,9 @@ A sketch keeps, for each of several hash functions, the two shingles of a text
 with the smallest hashes, in the order in which the text has them; a repeated
 shingle is told apart by its occurrence number. Texts agree in a sketch if they
 share these shingles and their order, so sketches follow edit similarity. Texts
-that share one are aligned word by word, and links between them form groups.
+that share one are aligned word by word with one of them, their leader. They then
+meet again by what they have that the leader lacks, so that a passage which many
+texts share doesn't hide those that are close. Links between texts form groups.
 """
 
 from __future__ import annotations
@@ -76,6 +78,36 @@ def sketch(codes: np.ndarray, starts: np.ndarray, width: int, n_sketches: int) -
     return out
 
 
+def sketch_differences(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], before: list[bytes | None], width: int, n_sketches: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """What each text of ``a`` (codes and starts) has that its partner in ``b`` lacks.
+
+    Returns for each text a bit for each of its shingles, set if the partner lacks it and
+    the bits of ``before`` have it; the places of texts with such shingles; and their
+    ``n_sketches`` min-hashes.
+    """
+
+    def labelled(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text = np.flatnonzero(np.diff(starts))
+        shingles, begins = _shingles(codes, starts, width)
+        return shingles, np.repeat(text, np.diff(np.append(begins, len(shingles))))
+
+    (own, text), (other, partner) = labelled(*a), labelled(*b)
+    pair = lambda shingles, at: shingles ^ _mix(at.astype(np.uint64) + np.uint64(1))
+    lacking = ~np.isin(pair(own, text), pair(other, partner))
+    ends = np.searchsorted(text, np.arange(len(before)), side="right")
+    for start, end, bits in zip(np.append(0, ends), ends, before):
+        if bits is not None:
+            lacking[start:end] &= np.unpackbits(np.frombuffer(bits, np.uint8), count=end - start).astype(bool)
+    bits = [np.packbits(lacking[start:end]).tobytes() for start, end in zip(np.append(0, ends), ends)]
+
+    own, text = own[lacking], text[lacking]
+    begins = np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
+    keys = np.empty((len(begins), n_sketches), np.uint64)
+    for k in range(n_sketches if len(begins) else 0):
+        keys[:, k] = np.minimum.reduceat(_mix(own ^ np.uint64(0xD1B54A32D192ED03 * (k + 1) % 2**64)), begins)
+    return bits, text[begins], keys
+
+
 def aligned(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     """Whether an alignment pairs equal words for at least the share ``least`` of the longer text.
 
@@ -125,6 +157,20 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _words_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``_id`` and coded ``words`` of the documents with the given ``ids`` (one column)."""
+    ids = stored(ids.toDF("_id"), "candidate-ids")
+    filter_ = hash_filter(ids.select(F.xxhash64("_id")))
+
+    @F.arrow_udf("boolean")
+    def may_need(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_filter(filter_.value, hashes.to_numpy()))
+
+    some = docs.select(F.col("doc_id").alias("_id"), "text").where(may_need(F.xxhash64("_id")))
+    some = some.join(ids, "_id", "left_semi").groupBy("_id").agg(F.min("text").alias("text"))
+    return stored(some.select("_id", word_codes(F.lower("text"), WORD).alias("words")), "candidate-words")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, n_sketches: int = 12) -> DataFrame:
     """``doc_id`` and ``group_id`` for every row: the smallest ``doc_id`` of its near-duplicates.
 
@@ -133,6 +179,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     number of words in a shingle. With 12 sketches, two texts that share 0.8 of
     their shingles miss each other in all of them about once in 100,000 pairs.
 
+    In each bucket of texts with an equal sketch, all meet one leader. Then they meet in
+    new buckets by what they have besides its shingles and those of leaders before it,
+    as long as a bucket holds a text unlike its leader and there are new pairs.
+
     Equal texts form a group whatever their length, null and empty ones together.
     Texts without a word otherwise group with equal texts only. A row without a
     ``doc_id`` has no group; rows that share one have the same.
@@ -156,33 +206,43 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     rows = stored(hashed.mapInArrow(sketches, f"doc_id {kind}, x long, y long, keys array<long>"), "sketches")
     texts = stored(rows.groupBy("x", "y").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys")).where("first is not null"), "distinct-texts")
 
-    # In each bucket all texts link to one, another in each sketch, so that a poor choice in one is made up for by the others.
-    # Buckets of two neighbouring sketches part texts that have only one passage in common from near-duplicates.
-    # They rank leaders alike, so that a large group has few pairs more.
-    both = F.transform("keys", lambda key, i: F.xxhash64(key, F.element_at("keys", (i + 1) % n_sketches + 1)))
-    keys = texts.select("first", F.posexplode(F.concat("keys", both)).alias("nth", "key"))
-    leaders = keys.groupBy("nth", "key").agg(F.min_by("first", F.xxhash64("first", F.least("nth", F.lit(n_sketches)))).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    pairs = keys.join(leaders, ["nth", "key"]).where("first <> leader")
-    pairs = stored(pairs.select(F.least("first", "leader").alias("a"), F.greatest("first", "leader").alias("b")).distinct(), "candidates")
-
-    needed = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
-    filter_ = hash_filter(needed.select(F.xxhash64("_id")))
-
-    @F.arrow_udf("boolean")
-    def may_need(hashes: pa.Array) -> pa.Array:
-        return pa.array(in_filter(filter_.value, hashes.to_numpy()))
-
-    some = docs.select(F.col("doc_id").alias("_id"), "text").where(may_need(F.xxhash64("_id")))
-    some = stored(some.join(needed, "_id", "left_semi").groupBy("_id").agg(F.min("text").alias("text")), "candidate-texts")
-
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        words = lambda x: (x.offsets.to_numpy(), x.values.to_numpy())
-        (i, a), (j, b) = words(left), words(right)
-        return pa.array([aligned(a[i[k] : i[k + 1]], b[j[k] : j[k + 1]], similarity) for k in range(len(left))], pa.bool_())
-
-    side = lambda name: some.select(F.col("_id").alias(name), word_codes(F.lower("text"), WORD).alias(f"{name}_words"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(similar("a_words", "b_words"))
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Aligns pairs, and sketches what each first text has that neither the second nor earlier leaders have."""
+        for batch in small_batches(small_batches(batches, 3), 4):
+            (a, i), (b, j) = sides = [(c.flatten().to_numpy(), c.offsets.to_numpy() - c.offsets[0].as_py()) for c in (batch.column(3), batch.column(4))]
+            similar = [aligned(a[i[k] : i[k + 1]], b[j[k] : j[k + 1]], similarity) for k in range(len(batch))]
+            own, differing, found = sketch_differences(*sides, batch.column(2).to_pylist(), width, n_sketches)
+            sizes = np.zeros(len(batch), np.int32)
+            sizes[differing] = n_sketches
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(found.view(np.int64).ravel()))
+            columns = [batch.column(0), batch.column(1), pa.array(similar, pa.bool_()), pa.array(own, pa.binary()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similar", "own", "keys"])
+
+    # All buckets rank their texts alike, so that most texts of a large group meet the same few leaders.
+    none = F.lit(None)
+    buckets = lambda keys, *of: F.explode(F.transform(keys, lambda key, nth: F.xxhash64(*of, nth, key))).alias("bucket")
+    members = texts.select(F.col("first").alias("a"), none.cast(kind).alias("via"), F.lit(True).alias("loose"), buckets("keys"))
+    words = judged = tested = links = None
+    while True:
+        # Only a text that isn't linked to the bucket's last leader can lead it.
+        rank = F.when(F.col("loose"), F.struct(F.xxhash64("a"), F.col("a").alias("b")))
+        leaders = members.groupBy("bucket").agg(F.min(rank).alias("leader"), F.count("*").alias("n")).where("n > 1 and leader is not null")
+        pairs = members.join(leaders, "bucket").select("a", "leader.b", "via").where("a <> b").groupBy("a", "b").agg(F.min("via").alias("via"))
+        pairs = stored(pairs, "candidates")
+        if words is None:
+            words = _words_of(docs, pairs.select("a").union(pairs.select("b")).distinct())
+            pairs = pairs.withColumn("own", none.cast("binary"))
+        elif pairs.join(tested, ["a", "b"], "left_anti").isEmpty():
+            break
+        else:
+            pairs = pairs.join(judged.select("a", F.col("b").alias("via"), "own"), ["a", "via"])
+        side = lambda name: words.select(F.col("_id").alias(name), F.col("words").alias(f"{name}_words"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "own", "a_words", "b_words")
+        judged = stored(both.mapInArrow(judge, f"a {kind}, b {kind}, similar boolean, own binary, keys array<long>"), "judged-pairs")
+        tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
+        linked = judged.where("similar").select("a", "b")
+        links = linked if links is None else links.union(linked)
+        members = judged.select("a", F.col("b").alias("via"), (~F.col("similar")).alias("loose"), buckets("keys", "b"))
     roots = components(links)
     groups = texts.join(roots, texts["first"] == roots["node"], "left").select("x", "y", F.coalesce("root", "first").alias("group_id"))
     grouped = rows.join(groups, ["x", "y"]).where("doc_id is not null").select("doc_id", "group_id")
