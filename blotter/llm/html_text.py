@@ -186,10 +186,15 @@ def main_text(page: str, unimportant: set[int]) -> str:
 
     The article or main element counts if it holds at least half of the text. The
     headings that lead to it stay. ``unimportant`` has checksums of parts. If these
-    hold all the text there is, it stays.
+    hold all the text there is, it stays; so does a part with three quarters
+    of the text outside lists, as hosts also repeat articles.
     """
     kept = _without_labelled([b for b, aside in blocks(page) if not aside])
-    kept = [b for b in kept if crc32(b.part.encode()) not in unimportant] or kept
+    sizes = Counter()
+    for b in kept:
+        sizes[b.part] += len(b.text) * (b.tag != "li")
+    most = {part for part, n in sizes.items() if 4 * n > 3 * sizes.total()}
+    kept = [b for b in kept if b.part in most or crc32(b.part.encode()) not in unimportant] or kept
     level = next(i for i in (2, 1, 0) if 2 * _size([b for b in kept if b.main >= i]) >= _size(kept))
     return "\n\n".join(b.text for b in _with_headings(kept, level))
 
@@ -199,23 +204,26 @@ def unimportant_parts(pages: DataFrame, least: float = 0.4, min_pages: int = 8)
 
     A part's importance mixes the entropy of its layouts over pages with how far its
     blocks of text are its pages' own; the more layouts it has, the more they count.
-    Parts on fewer than ``min_pages`` pages, and an article as a whole, aren't judged.
+    Equal pages count once. Parts on fewer than ``min_pages`` pages, and an article as a whole, aren't judged.
     """
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            seen = []
+            for page in batch.column(2).to_pylist():
                 layouts: dict[str, list[str]] = {}
+                texts = []
                 for block, _ in blocks(page or ""):
                     if block.part and not re.search(r"/(article|main)\.[^/]*$", block.part):
                         layouts.setdefault(block.part, []).append(block.tag)
-                        rows.append((host, crc32(block.part.encode()), False, crc32(block.text.encode())))
-                rows += [(host, crc32(part.encode()), True, crc32(" ".join(tags).encode())) for part, tags in layouts.items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.bool_(), pa.int64()))], ["host", "part", "is_layout", "value"])
-
-    seen = pages.select("host", "html").mapInArrow(observe, "host string, part long, is_layout boolean, value long")
-    counts = seen.groupBy("host", "part", "is_layout", "value").agg(F.count("*").cast("double").alias("n"))
+                        texts.append({"part": crc32(block.part.encode()), "is_layout": False, "value": crc32(block.text.encode())})
+                seen.append(texts + [{"part": crc32(part.encode()), "is_layout": True, "value": crc32(" ".join(tags).encode())} for part, tags in layouts.items()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(seen, kind)], ["host", "page", "seen"])
+
+    kind = pa.list_(pa.struct([("part", pa.int64()), ("is_layout", pa.bool_()), ("value", pa.int64())]))
+    seen = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(observe, "host string, page long, seen array<struct<part:long,is_layout:boolean,value:long>>")
+    different = seen.groupBy("host", "page").agg(F.any_value("seen").alias("seen")).select("host", F.inline("seen"))
+    counts = different.groupBy("host", "part", "is_layout", "value").agg(F.count("*").cast("double").alias("n"))
     layout, n = F.col("is_layout"), F.col("n")
     parts = counts.groupBy("host", "part").agg(
         F.sum(F.when(layout, n)).alias("pages"),
@@ -242,11 +250,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.drop("text", "n_chars")
-    low = stored(unimportant_parts(pages.select(host.alias("host"), "html")), "unimportant-parts").withColumnRenamed("host", "_host")
+    low = stored(unimportant_parts(pages.select(host.alias("host"), "html")), "unimportant-parts").toDF("_host", "_parts")
 
     @F.arrow_udf(T.StringType())
     def text(html_: pa.Array, parts: pa.Array) -> pa.Array:
         return pa.array([main_text(h or "", set(p or ())) for h, p in zip(html_.to_pylist(), parts.to_pylist(), strict=True)], pa.string())
 
     joined = pages.join(low, host == F.col("_host"), "left")
-    return joined.withColumn("text", text("html", "parts")).withColumn("n_chars", F.length("text").cast("long")).drop("_host", "parts")
+    return joined.withColumn("text", text("html", "_parts")).withColumn("n_chars", F.length("text").cast("long")).drop("_host", "_parts")
