@@ -15,7 +15,7 @@ from blotter.tables import read_input
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects. Null and empty texts are scored like others; repeated rows share their fate."""
     scored = quality.score_quality(docs, read_input(spark, tables_dir, "labels"))
     return scored.where(F.col("score") >= 0.5).select(*docs.columns)
 
@@ -49,13 +49,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_input(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that hold a benchmark item. Rows without an id are told apart by their text."""
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256), F.lit(""))
+    keyed = docs.withColumn("_key", key)
+    leaks = decontaminate.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_input(spark, tables_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the mix takes, with ``copies`` saying how often."""
+    """The documents that the mix takes, with ``copies`` saying how often. It never takes texts without a word."""
     return mixing.mix_to_targets(docs).where("copies > 0")
 
 
