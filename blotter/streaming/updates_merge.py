@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.plans.merged_table import DEFAULT_BUCKETS, merge_batch, start_merged_table
+from blotter.plans.merged_table import merge_batch, start_merged_table
 
 __all__ = ["start_merged_table", "start_update_merge"]
 
@@ -31,7 +31,6 @@ def start_update_merge(
     table: str,
     checkpoint: str,
     *,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -43,7 +42,7 @@ def start_update_merge(
     stream = reader.parquet(updates_dir)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch.sparkSession, table, batch, buckets)
+        merge_batch(batch.sparkSession, table, batch)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

@@ -6,8 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators.merge import apply_updates, as_current, merged_view
+from blotter.plans.merged_table import buckets_for, merge_batch, read_merged, start_merged_table
+from blotter.sinks.tables import read_table
 
 BASE_SCHEMA = "DR_NO bigint, status string, crm_cd int, weapon_cd int"
 UPDATE_SCHEMA = (
@@ -84,3 +87,15 @@ def test_merging_in_arrival_batches_and_again_changes_nothing(spark, seed):
     assert _merged(current) == replay(base, updates)
     again = apply_updates(current, spark.createDataFrame(updates, UPDATE_SCHEMA))
     assert _merged(again) == replay(base, updates)
+
+
+def test_bucket_count_follows_the_reports_and_stays_with_the_table(spark, workdir):
+    assert [buckets_for(n, 100) for n in (0, 1600, 1601, 3200, 10**6)] == [16, 16, 32, 32, 16384]
+    base, updates = _made_up_updates(3, n_reports=40)
+    reports = spark.createDataFrame(base, BASE_SCHEMA).withColumn("loaded_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    table = f"{workdir}/merged"
+    start_merged_table(reports, table, rows_per_bucket=1)
+    assert {r["bucket"] // 64 for r in read_table(spark, table).select("bucket").distinct().collect()} == {1}
+    for part in (updates[:30], updates[20:]):
+        merge_batch(spark, table, spark.createDataFrame(part, UPDATE_SCHEMA))
+    assert sorted(tuple(r) for r in read_merged(spark, table).collect()) == replay(base, updates)

@@ -51,11 +51,11 @@ def test_stream_merge_equals_replay(spark, workdir):
     reports = spark.createDataFrame(base, BASE_SCHEMA).withColumn("loaded_at", F.lit("2024-01-01").cast("timestamp_ntz"))
     table, checkpoint = os.path.join(workdir, "merged"), os.path.join(workdir, "ck")
     landing = os.path.join(workdir, "updates")
-    start_merged_table(reports, table, buckets=4)
+    start_merged_table(reports, table, rows_per_bucket=1)
     by_arrival = sorted(updates, key=lambda u: u[7])
     for i, start in enumerate(range(0, len(by_arrival), 30)):
         spark.createDataFrame(by_arrival[start:start + 30], UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        start_update_merge(spark, landing, UPDATE_SCHEMA, table, checkpoint, buckets=4).awaitTermination()
+        start_update_merge(spark, landing, UPDATE_SCHEMA, table, checkpoint).awaitTermination()
     got = sorted(tuple(r) for r in merged_view(read_table(spark, table)).collect())
     assert got == replay(base, updates)
 
