@@ -28,6 +28,8 @@ PUBLISHED_COLUMNS = ("DR_NO", "AREA", "Mocodes", "status", "crm_cd", "weapon_cd"
 # What the last publication held: rows loaded and updates received before this time.
 LAST_PUBLISHED = "2024-07-01 00:00:00"
 REASON_NO_NUMBER = "report_number_missing"
+# A load period whose rows turned out to be faulty: from the first moment to just before the second.
+FAULTY_LOADS = ("2024-07-01 00:00:00", "2025-01-01 00:00:00")
 
 
 def merged_reports(latest: DataFrame, updates: DataFrame) -> DataFrame:
@@ -72,6 +74,33 @@ def reports_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, rows.select(*columns, "last_updated_at"), "current-view")
 
 
+def roll_back_loads(spark: SparkSession, table: str, reports: DataFrame, updates: DataFrame, since: str, until: str) -> bool:
+    """Take the versions loaded from ``since`` to before ``until`` out of the current report ``table``.
+
+    Their reports return to the newest other version in ``reports``, with their case
+    updates merged again; those without one are dropped. Only these reports are built anew.
+    The table switches to its new rows at once, so a stopped rollback leaves the old ones.
+    Returns whether there was anything to take out.
+    """
+    faulty = (F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")) & (F.col("loaded_at") < F.lit(until).cast("timestamp_ntz"))
+    current = read_table(spark, table)
+    hit = current.where(faulty).select("DR_NO")
+    if hit.isEmpty():
+        return False
+    sound = latest_per_key(reports.where(~faulty).join(hit, "DR_NO", "left_semi"), ["DR_NO"], "loaded_at")
+    restored = merged_reports(sound, updates.join(hit, "DR_NO", "left_semi")).select(*current.columns)
+    write_table(current.where(~faulty).unionByName(restored), table, mode="overwrite")
+    return True
+
+
+def faulty_load_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current report table after the rows of a faulty load period were taken back out of it."""
+    table = storage.scratch_dir(spark, "rolled-back")
+    write_table(current_reports(spark, tables_dir).select(*PUBLISHED_COLUMNS, "loaded_at"), table)
+    roll_back_loads(spark, table, tables.incident_reports(spark, tables_dir), tables.case_updates(spark, tables_dir), *FAULTY_LOADS)
+    return read_table(spark, table)
+
+
 @dataclass(frozen=True)
 class NightlyTables:
     reports: str
@@ -246,6 +275,9 @@ FROM {_LATEST} r JOIN m USING (DR_NO) LEFT JOIN areas a USING (area_code) LEFT J
 _PUBLISHED = f"""
 SELECT DR_NO, r.AREA, r.Mocodes, m.status, m.crm_cd, m.weapon_cd
 FROM {_LATEST} r JOIN ({MERGED_CASE_UPDATES_SQL}) m USING (DR_NO)"""
+ROLLED_BACK_SQL = f"""
+WITH sound AS (SELECT * FROM all_reports WHERE loaded_at < '{FAULTY_LOADS[0]}' OR loaded_at >= '{FAULTY_LOADS[1]}')
+{_PUBLISHED.replace("m.weapon_cd", "m.weapon_cd, r.loaded_at")}""".replace("incident_reports", "sound").replace("all_reports", "incident_reports")
 _PUBLISHED_BEFORE = _PUBLISHED.replace("incident_reports", "old_reports").replace("case_updates", "old_updates")
 CHANGES_SINCE_SQL = f"""
 WITH old_reports AS (SELECT * FROM incident_reports WHERE loaded_at < '{LAST_PUBLISHED}'),

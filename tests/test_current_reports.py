@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.operators.dedupe import latest_per_key
 from blotter.plans import batches, current_reports, feed_load
 from blotter.sinks.tables import compact_table, files_by_partition, read_table, write_table
 from tests.support import assert_same_rows
 
 CASES = [
     (current_reports.reports_current_view, current_reports.CURRENT_VIEW_SQL),
+    (current_reports.faulty_load_rollback, current_reports.ROLLED_BACK_SQL),
     (current_reports.report_changes_since, current_reports.CHANGES_SINCE_SQL),
     (current_reports.compact_report_table, current_reports.COMPACTED_SQL),
     (current_reports.monthly_crime_summary, current_reports.MONTHLY_SUMMARY_SQL),
@@ -111,3 +113,16 @@ def test_compaction_makes_the_fewest_files_and_keeps_readers_whole(spark, workdi
     assert not compact_table(spark, workdir, rows_per_file=300)
     write_table(rows, workdir)
     assert spark_rows(read_table(spark, workdir)) == spark_rows(rows)
+
+
+def test_rollback_restores_sound_versions_once(spark, workdir):
+    day = lambda month: dt.datetime(2024, month, 1)
+    rows = [(1, "A", day(1)), (1, "B", day(8)), (2, "C", day(8)), (3, "D", day(2)), (4, "E", day(3)), (4, "F", day(8)), (4, "G", day(9))]
+    reports = spark.createDataFrame([(n, area, None, "IC", 1, None, at) for n, area, at in rows], "DR_NO long, AREA string, Mocodes string, status string, crm_cd int, weapon_cd int, loaded_at timestamp_ntz")
+    updates = spark.createDataFrame([(1, 1, "U", "AA", None, None, day(4), day(4))], "update_id long, DR_NO long, op string, status string, crm_cd int, weapon_cd int, updated_at timestamp_ntz, received_at timestamp_ntz")
+    table, period = f"{workdir}/reports", ("2024-08-01", "2024-09-01")
+    write_table(current_reports.merged_reports(latest_per_key(reports, ["DR_NO"], "loaded_at"), updates).select(*reports.columns), table)
+    assert current_reports.roll_back_loads(spark, table, reports, updates, *period)
+    expected = [(1, "A", "AA"), (3, "D", "IC"), (4, "G", "IC")]
+    assert sorted((r["DR_NO"], r["AREA"], r["status"]) for r in read_table(spark, table).collect()) == expected
+    assert not current_reports.roll_back_loads(spark, table, reports, updates, *period)
