@@ -12,7 +12,7 @@ from blotter import tables
 from blotter.operators.dedupe import latest_per_key
 from blotter.plans import batches, current_reports, feed_load
 from blotter.sinks.tables import compact_table, files_by_partition, read_table, write_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, spark_rows
 
 CASES = [
     (current_reports.reports_current_view, current_reports.CURRENT_VIEW_SQL),
