@@ -117,7 +117,7 @@ def refresh_reports(spark: SparkSession, reports: DataFrame, lines: DataFrame, f
     """
     parsed = parse_feed(lines, files)
     staging = storage.scratch_dir(spark, "nightly-records")
-    staged = ParsedFeed(parsed.cleaned, parsed.header_table, stage_records(parsed, staging, by_file=False))
+    staged = ParsedFeed(parsed.cleaned, parsed.header_table, stage_records(parsed, staging))
     numberless = staged.records.where(F.col("reason").isNull() & F.col("DR_NO").isNull())
     numberless = numberless.select("file_id", "line_no", "n_fields", F.lit(REASON_NO_NUMBER).alias("reason"), "raw")
     write_table(staged.quarantine.unionByName(numberless), f"{out}/quarantine")
