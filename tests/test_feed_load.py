@@ -29,3 +29,14 @@ def test_files_enter_the_table_one_by_one_by_a_single_job(spark, workdir):
     assert load_files_once(spark, good, order, table, ledger) == order[2:]
     assert len(tracker.getJobIdsForGroup("load")) < 15
     assert spark_rows(read_table(spark, table).select(*good.columns)) == spark_rows(good)
+
+
+def test_the_table_widens_with_the_first_file_that_adds_a_column(spark, workdir):
+    rows = spark.createDataFrame([(1, 5, None), (2, 6, 7), (3, 8, None)], "file_id bigint, a int, b int")
+    seen = []
+    replace_each_partition(
+        rows, f"{workdir}/t", "file_id", [3, 2, 1], columns=lambda f: ["file_id", "a", "b"][: 3 if f == 2 else 2],
+        replaced=lambda f: seen.append((f, read_table(spark, f"{workdir}/t").columns, read_table(spark, f"{workdir}/t").count())),
+    )
+    assert seen == [(3, ["file_id", "a"], 1), (2, ["file_id", "a", "b"], 2), (1, ["file_id", "a", "b"], 3)]
+    assert spark_rows(read_table(spark, f"{workdir}/t")) == spark_rows(rows)
