@@ -110,17 +110,17 @@ def _with_features(candidates: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(candidates.withColumns({k: v.cast("double") for k, v in columns.items()})).drop(*_FEATURES)
 
 
-def _judged(candidates: DataFrame, precision: float, max_training_rows: int) -> DataFrame:
+def _judged(candidates: DataFrame, precision: float) -> DataFrame:
     """The candidates that the trees take for personal data, exact ones left out."""
     none = candidates.where("false").select("row", "kind", "start", "end")
-    order = F.xxhash64("value", "before")
-    sample = stored(_with_features(candidates.where("label is not null")).withColumn("_order", order).orderBy("_order").limit(max_training_rows), "pii-sample")
-    learnt = sample.where("pmod(_order, 3) <> 0")
+    part = F.pmod(F.xxhash64("value", "before"), F.lit(3)).alias("part")
+    known = stored(_with_features(candidates.where("label is not null")).select("kind", "label", "features", part), "pii-known")
+    learnt = known.where("part <> 0")
     if learnt.select("label").distinct().count() < 2:
         return none
     model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=1).fit(learnt.select("features", "label"))
     chance = F.floor(F.element_at(vector_to_array("probability"), 2) * 100).alias("chance")
-    tested = model.transform(sample.where("pmod(_order, 3) = 0")).groupBy("kind", chance).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    tested = model.transform(known.where("part = 0")).groupBy("kind", chance).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
     bars: dict[str, int] = {}
     for kind in KINDS:
         right = n = 0
@@ -136,7 +136,7 @@ def _judged(candidates: DataFrame, precision: float, max_training_rows: int) ->
     return model.transform(_with_features(candidates.where("label is null"))).where(chance >= bar).select("row", "kind", "start", "end")
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.9, max_training_rows: int = 50_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """``doc_id`` with two lists of ``kind``, ``start`` and ``end`` (code points, end exclusive), for each row of ``docs``.
 
     ``exact`` has e-mail addresses, IP addresses, card numbers with a right check
@@ -144,9 +144,8 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9, max_training_row
     trees add: candidates that overlap no exact span, longest first where they
     overlap each other. Both are sorted by kind (email, ip, card, phone), then start.
 
-    The trees learn from at most ``max_training_rows`` candidates that are exact or
-    known to be wrong, a third of them kept to set thresholds at which ``precision`` of
-    them are exact. If there are none to learn from, nothing is added. Null and empty texts have no spans.
+    The trees learn from all candidates that are exact or known to be wrong, but for a
+    third of them, which set thresholds at which ``precision`` of that third are exact. If there are none to learn from, nothing is added. Null and empty texts have no spans.
     """
     text = F.col("text")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", exact_spans(text).alias("exact"), _candidates(text).alias("candidates"))
@@ -158,7 +157,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9, max_training_row
     each = each.where(same | (F.size("touching") == 0)).drop("exact")
     each = each.withColumn("label", F.when(same, 1).when(known_wrong(F.col("kind"), F.col("value")), 0)).drop("touching")
 
-    added = _judged(each, precision, max_training_rows).groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
+    added = _judged(each, precision).groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
     size = lambda s: F.struct((s["start"] - s["end"]).alias("size"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
     apart = F.aggregate(
         F.array_sort(F.transform("added", size)),
