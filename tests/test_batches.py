@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from blotter.plans.batches import insert_new, refresh_partitions, replace_batches, with_batch_bucket
-from blotter.plans.requests import apply_requests
+from blotter.plans.requests import _in_order, apply_requests
 from blotter.sinks.tables import data_folder, read_table
 
 SCHEMA = "DR_NO bigint, AREA string, source_file string, loaded_at timestamp_ntz"
@@ -100,3 +100,11 @@ def test_each_request_runs_in_order(spark, workdir):
     got = {r.request_id: (r.outcome, r.rows_written) for r in outcomes.collect()}
     assert got == {1: ("loaded", 2), 2: ("loaded", 2), 3: ("failed", 0), 4: ("rejected", 0), 5: ("rejected", 0)}
     assert read_table(spark, os.path.join(workdir, "sandbox", "out_a")).count() == 4
+
+
+def test_only_runs_that_touch_one_place_wait_for_each_other(spark, workdir):
+    tables = [f"{workdir}/{name}" for name in ("a", "b", "a/", "a/part", "c")]
+    lists, dependent = _in_order(spark, [f"{workdir}/drop/*.csv"] * 5, tables)
+    assert lists == [[0, 2, 3], [1], [4]] and not dependent
+    for source in (f"{workdir}/b", f"{workdir}/b/x.csv", workdir, f"{workdir}/*/x.csv"):
+        assert _in_order(spark, [source] * 5, tables) == ([[0, 1, 2, 3, 4]], True)

@@ -120,3 +120,15 @@ def test_latin1_text_round_trips(spark, workdir):
         fh.write("DR_NO,location\n1,7500 W  ÉLAN    ST\n2,9100 PEÑASCO PL\n")
     rows = sorted(tuple(r) for r in read_csv(spark, path, options={"encoding": "ISO-8859-1"}).collect())
     assert rows == [(1, "7500 W  ÉLAN    ST"), (2, "9100 PEÑASCO PL")]
+
+
+def test_many_files_are_listed_in_few_tasks(spark, workdir):
+    spark.range(40).selectExpr("id AS k", "id % 7 AS a").repartition(40, "k").write.option("header", "true").option("maxRecordsPerFile", 1).csv(f"{workdir}/many")
+    spark.sparkContext.setJobGroup("many-files", "reading many files")
+    try:
+        assert read_csv(spark, f"{workdir}/many").count() == 40
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("many-files") for s in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= spark.sparkContext.defaultParallelism
