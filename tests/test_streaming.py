@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.merge import merged_view
 from blotter.sinks.tables import read_table
+from blotter.sources.csv import small_files
 from blotter.streaming.csv_ingest import read_ingested, start_csv_ingest
 from blotter.streaming.updates_merge import start_merged_table, start_update_merge
 from tests.test_merge import BASE_SCHEMA, UPDATE_SCHEMA, _made_up_updates, replay
@@ -71,3 +72,20 @@ def test_ingest_takes_files_with_old_timestamps_once(spark, workdir):
         for _ in range(2):
             start_csv_ingest(spark, landing, SCHEMA, table, checkpoint).awaitTermination()
     assert sorted(r["DR_NO"] for r in read_ingested(spark, table).collect()) == [0, 1, 2]
+
+
+def test_ingest_of_many_small_files_takes_few_tasks(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    for i in range(60):
+        os.makedirs(os.path.join(landing, str(i)))
+        _land(os.path.join(landing, str(i)), f"{i}.csv", [(i, "West", None, f"{i}.csv", 1)])
+    table, checkpoint = os.path.join(workdir, "t"), os.path.join(workdir, "ck")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with small_files(spark):
+        query = start_csv_ingest(spark, landing, SCHEMA, table, checkpoint, csv_options={"recursiveFileLookup": "true"})
+        query.awaitTermination()
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= spark.sparkContext.defaultParallelism
+    assert read_ingested(spark, table).count() == 60
