@@ -142,18 +142,29 @@ def aligned(a: np.ndarray, b: np.ndarray, least: float) -> bool:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and its ``root``, the smallest node that ``links`` (``a``, ``b``) lead to.
 
-    Roots spread over links, then over roots' own roots, until none changes; each
-    round is written to the shared folder.
+    In each round every node points to its smallest neighbour, and pointers are followed to
+    their ends. Only links between different ends are kept, as links of these ends, so that
+    a large group is soon down to a few. What a round finds is written to the shared folder.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")), "roots")
+    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    links = stored(links.select(*ordered("a", "b")).distinct(), "links")
+    roots = None
     while True:
-        near = both.join(roots.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
-        step = roots.join(near, "node").select("node", "root", F.least("root", "near").alias("new"))
-        jump = roots.select(F.col("node").alias("new"), F.col("root").alias("far"))
-        step = stored(step.join(jump, "new", "left").select("node", "root", F.least("new", "far").alias("new")), "roots")
-        roots = step.select("node", F.col("new").alias("root"))
-        if step.where("root <> new").isEmpty():
+        both = links.union(links.select("b", "a"))
+        ends = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")), "roots")
+        while True:
+            further = ends.select(F.col("node").alias("root"), F.col("root").alias("end"))
+            step = stored(ends.join(further, "root").select("node", "root", "end"), "roots")
+            ends = step.select("node", F.col("end").alias("root"))
+            if step.where("root <> end").isEmpty():
+                break
+        if roots is None:
+            roots = ends
+        else:
+            roots = stored(roots.join(ends.toDF("root", "end"), "root", "left").select("node", F.coalesce("end", "root").alias("root")), "roots")
+        between = links.join(ends.toDF("a", "a_end"), "a").join(ends.toDF("b", "b_end"), "b").where("a_end <> b_end")
+        links = stored(between.select(*ordered("a_end", "b_end")).distinct(), "links")
+        if links.isEmpty():
             return roots
 
 
