@@ -139,17 +139,23 @@ def aligned(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     return len(b) - row.bit_count() >= wanted
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """``node`` and its ``root``, the smallest node that ``links`` (``a``, ``b``) lead to.
 
+    ``roots`` is what an earlier call returned; the links that it was given count too.
+
     In each round every node points to its smallest neighbour, and pointers are followed to
     their ends. Only links between different ends are kept, as links of these ends, so that
     a large group is soon down to a few. What a round finds is written to the shared folder.
     """
-    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    links = stored(links.select(*ordered("a", "b")).distinct(), "links")
-    roots = None
+    ends = roots
     while True:
+        if ends is not None:
+            links = links.join(ends.toDF("a", "a_end"), "a", "left").join(ends.toDF("b", "b_end"), "b", "left")
+            links = links.select(F.coalesce("a_end", "a").alias("a"), F.coalesce("b_end", "b").alias("b")).where("a <> b")
+        links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        if roots is not None and links.isEmpty():
+            return roots
         both = links.union(links.select("b", "a"))
         ends = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")), "roots")
         while True:
@@ -161,11 +167,9 @@ def components(links: DataFrame) -> DataFrame:
         if roots is None:
             roots = ends
         else:
-            roots = stored(roots.join(ends.toDF("root", "end"), "root", "left").select("node", F.coalesce("end", "root").alias("root")), "roots")
-        between = links.join(ends.toDF("a", "a_end"), "a").join(ends.toDF("b", "b_end"), "b").where("a_end <> b_end")
-        links = stored(between.select(*ordered("a_end", "b_end")).distinct(), "links")
-        if links.isEmpty():
-            return roots
+            # Nodes that had no link before are only among the new ends.
+            merged = roots.join(ends.toDF("root", "end"), "root", "full")
+            roots = stored(merged.select(F.coalesce("node", "root").alias("node"), F.coalesce("end", "root").alias("root")), "roots")
 
 
 def _words_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -182,6 +186,31 @@ def _words_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return stored(some.select("_id", word_codes(F.lower("text"), WORD).alias("words")), "candidate-words")
 
 
+def still_apart(judged: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of ``judged`` in those of their ``buckets`` that may join different groups.
+
+    Of the texts that met a leader ``b``, most may be in one group by now. A bucket with
+    texts of different groups holds one outside it, so those within take only such buckets.
+    """
+    met = judged.join(roots.toDF("a", "root"), "a", "left").withColumn("group", F.coalesce("root", "a")).drop("root")
+    sizes = met.groupBy("b", "group").agg(F.count("*").alias("size")).groupBy("b")
+    largest = sizes.agg(F.max(F.struct("size", "group"))["group"].alias("largest"))
+    met = stored(met.join(largest, "b").withColumn("outside", F.col("group") != F.col("largest")).drop("largest"), "met-leaders")
+    filter_ = hash_filter(met.where("outside").select(F.explode("buckets")))
+
+    @F.arrow_udf("array<long>")
+    def shared(buckets: pa.Array) -> pa.Array:
+        hashes = buckets.flatten().to_numpy()
+        may = in_filter(filter_.value, hashes)
+        ends = np.append(0, np.cumsum(may))[buckets.offsets.to_numpy() - buckets.offsets[0].as_py()]
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[may]))
+
+    members = met.select("a", F.col("b").alias("via"), (~F.col("similar")).alias("loose"), "group", F.explode(shared("buckets")).alias("bucket"))
+    members = stored(members, "bucket-members")
+    filter_.unpersist()
+    return members
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8, n_sketches: int = 12) -> DataFrame:
     """``doc_id`` and ``group_id`` for every row: the smallest ``doc_id`` of its near-duplicates.
 
@@ -192,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
 
     In each bucket of texts with an equal sketch, all meet one leader. Then they meet in
     new buckets by what they have besides its shingles and those of leaders before it,
-    as long as a bucket holds a text unlike its leader and there are new pairs.
+    as long as a bucket holds a text unlike its leader, texts of different groups and new pairs.
 
     Equal texts form a group whatever their length, null and empty ones together.
     Texts without a word otherwise group with equal texts only. A row without a
@@ -231,13 +260,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
 
     # All buckets rank their texts alike, so that most texts of a large group meet the same few leaders.
     none = F.lit(None)
-    buckets = lambda keys, *of: F.explode(F.transform(keys, lambda key, nth: F.xxhash64(*of, nth, key))).alias("bucket")
-    members = texts.select(F.col("first").alias("a"), none.cast(kind).alias("via"), F.lit(True).alias("loose"), buckets("keys"))
-    words = judged = tested = links = None
+    hashes = lambda keys, *of: F.transform(keys, lambda key, nth: F.xxhash64(*of, nth, key))
+    members = texts.select(F.col("first").alias("a"), none.cast(kind).alias("via"), F.lit(True).alias("loose"), F.col("first").alias("group"), F.explode(hashes("keys")).alias("bucket"))
+    words = judged = tested = roots = None
     while True:
         # Only a text that isn't linked to the bucket's last leader can lead it.
         rank = F.when(F.col("loose"), F.struct(F.xxhash64("a"), F.col("a").alias("b")))
-        leaders = members.groupBy("bucket").agg(F.min(rank).alias("leader"), F.count("*").alias("n")).where("n > 1 and leader is not null")
+        leaders = members.groupBy("bucket").agg(F.min(rank).alias("leader"), F.min("group").alias("least"), F.max("group").alias("most"))
+        leaders = leaders.where("least <> most and leader is not null").select("bucket", "leader")
         pairs = members.join(leaders, "bucket").select("a", "leader.b", "via").where("a <> b").groupBy("a", "b").agg(F.min("via").alias("via"))
         pairs = stored(pairs, "candidates")
         if words is None:
@@ -251,10 +281,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "own", "a_words", "b_words")
         judged = stored(both.mapInArrow(judge, f"a {kind}, b {kind}, similar boolean, own binary, keys array<long>"), "judged-pairs")
         tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
-        linked = judged.where("similar").select("a", "b")
-        links = linked if links is None else links.union(linked)
-        members = judged.select("a", F.col("b").alias("via"), (~F.col("similar")).alias("loose"), buckets("keys", "b"))
-    roots = components(links)
+        roots = components(judged.where("similar").select("a", "b"), roots)
+        members = still_apart(judged.withColumn("buckets", hashes("keys", "b")).drop("own", "keys"), roots)
     groups = texts.join(roots, texts["first"] == roots["node"], "left").select("x", "y", F.coalesce("root", "first").alias("group_id"))
     grouped = rows.join(groups, ["x", "y"]).where("doc_id is not null").select("doc_id", "group_id")
     return grouped.union(rows.where("doc_id is null").select("doc_id", F.col("doc_id").alias("group_id")))
