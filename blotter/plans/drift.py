@@ -22,30 +22,35 @@ def column_profile(rows: DataFrame, period: Column) -> DataFrame:
     ``n_distinct`` the different values, ``n_top`` the rows with the most frequent one and
     ``n_unseen`` those with a value that no earlier month has; nulls are no values.
     Equal values are counted together first, so that no column's rows meet in one task.
+    Tasks hold all different values meanwhile, so each has its column's number, not the name.
     """
     kinds = dict(rows.dtypes)
-    cells = [F.struct(F.lit(c).alias("column_name"), _as_text(c, kind).alias("value"), F.lit(kind == "string").alias("is_text")) for c, kind in kinds.items()]
-    counts = rows.select(period.alias("load_month"), F.inline(F.array(*cells))).groupBy("load_month", "column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    first = F.min("load_month").over(Window.partitionBy("column_name", "value"))
+    cells = [F.struct(F.lit(nth).alias("nth"), _as_text(c, kind).alias("value")) for nth, (c, kind) in enumerate(kinds.items())]
+    counts = rows.select(period.alias("load_month"), F.inline(F.array(*cells))).groupBy("load_month", "nth", "value").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("load_month").over(Window.partitionBy("value", "nth"))
     known, n = F.col("value").isNotNull(), F.col("n")
+    is_text = F.col("nth").isin([nth for nth, kind in enumerate(kinds.values()) if kind == "string"])
     total = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
     return (
         counts.withColumn("first", first)
-        .groupBy("load_month", "column_name")
+        .groupBy("load_month", "nth")
         .agg(
+            F.array(*map(F.lit, kinds))[F.col("nth")].alias("column_name"),
             F.sum(n).alias("n_rows"),
             total(~known).alias("n_null"),
-            F.when(F.first("is_text"), total(F.col("value").rlike(r"^\s*$"))).alias("n_blank"),
+            F.when(is_text, total(is_text & F.col("value").rlike(r"^\s*$"))).alias("n_blank"),
             F.count("value").alias("n_distinct"),
             F.coalesce(F.max(F.when(known, n)), F.lit(0)).alias("n_top"),
             total(known & (F.col("first") == F.col("load_month"))).alias("n_unseen"),
         )
+        .drop("nth")
     )
 
 
 def load_drift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every column of the report table by load month, so that a load that broke or emptied one stands out."""
-    return column_profile(tables.incident_reports(spark, tables_dir), F.date_format("loaded_at", "yyyy-MM"))
+    profile = column_profile(tables.incident_reports(spark, tables_dir), F.trunc("loaded_at", "month"))
+    return profile.withColumn("load_month", F.date_format("load_month", "yyyy-MM"))
 
 
 #: DuckDB SQL stating what the job above returns (input tables as views).

@@ -21,3 +21,19 @@ def test_odd_values(spark):
     assert found["a", "text"] == (3, 1, 1, 2, 1, 2) and found["b", "text"] == (3, 0, 1, 3, 1, 2)
     assert found["a", "number"] == (3, 0, None, 2, 2, 3) and found["b", "number"] == (3, 1, None, 2, 1, 1)
     assert column_profile(df.limit(0), F.col("month")).isEmpty()
+
+
+def test_null_months_and_tables_without_text(spark):
+    df = spark.createDataFrame([(None, 1), (None, None), ("a", 1), ("a", 1)], "month string, number int")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in column_profile(df, F.col("month")).collect()}
+    assert found[None, "number"] == (2, 1, None, 1, 1, 0) and found["a", "number"] == (2, 0, None, 1, 2, 2)
+    numbers = column_profile(df.select("number"), F.lit("all"))
+    assert [tuple(r) for r in numbers.collect()] == [("all", "number", 4, 1, None, 1, 3, 3)]
+
+
+def test_counted_values_carry_no_other_text(spark, small_dir):
+    plan = load_drift_profile(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    while plan.children().apply(0).nodeName() != "Generate":
+        plan = plan.children().apply(0)
+    kinds = [plan.output().apply(i).dataType().simpleString() for i in range(plan.output().size())]
+    assert sorted(kinds) == ["date", "int", "string"]
