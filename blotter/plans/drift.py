@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +17,14 @@ def _as_text(column: str, kind: str) -> Column:
     return value.cast("string")
 
 
-def column_profile(rows: DataFrame, period: Column) -> DataFrame:
-    """One row for each ``load_month``, as ``period`` gives it, and column of ``rows``.
+def column_profile(rows: DataFrame, period: Column, name: Callable[[Column], Column] = lambda month: month) -> DataFrame:
+    """One row for each ``load_month``, as ``name`` calls the ``period``, and column of ``rows``.
 
     ``n_blank`` counts text without anything but white space (null for other types),
     ``n_distinct`` the different values, ``n_top`` the rows with the most frequent one and
     ``n_unseen`` those with a value that no earlier month has; nulls are no values.
     Equal values are counted together first, so that no column's rows meet in one task.
-    Tasks hold all different values meanwhile, so each has its column's number, not the name.
+    Tasks hold all different values meanwhile, so each has its column's number and its period, not their names.
     """
     kinds = dict(rows.dtypes)
     cells = [F.struct(F.lit(nth).alias("nth"), _as_text(c, kind).alias("value")) for nth, (c, kind) in enumerate(kinds.items())]
@@ -32,7 +34,8 @@ def column_profile(rows: DataFrame, period: Column) -> DataFrame:
     is_text = F.col("nth").isin([nth for nth, kind in enumerate(kinds.values()) if kind == "string"])
     total = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
     return (
-        counts.withColumn("first", first)
+        counts.withColumn("load_month", name(F.col("load_month")))
+        .withColumn("first", first)
         .groupBy("load_month", "nth")
         .agg(
             F.array(*map(F.lit, kinds))[F.col("nth")].alias("column_name"),
@@ -49,8 +52,7 @@ def column_profile(rows: DataFrame, period: Column) -> DataFrame:
 
 def load_drift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every column of the report table by load month, so that a load that broke or emptied one stands out."""
-    profile = column_profile(tables.incident_reports(spark, tables_dir), F.trunc("loaded_at", "month"))
-    return profile.withColumn("load_month", F.date_format("load_month", "yyyy-MM"))
+    return column_profile(tables.incident_reports(spark, tables_dir), F.trunc("loaded_at", "month"), lambda month: F.date_format(month, "yyyy-MM"))
 
 
 #: DuckDB SQL stating what the job above returns (input tables as views).

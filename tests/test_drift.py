@@ -37,3 +37,10 @@ def test_counted_values_carry_no_other_text(spark, small_dir):
         plan = plan.children().apply(0)
     kinds = [plan.output().apply(i).dataType().simpleString() for i in range(plan.output().size())]
     assert sorted(kinds) == ["date", "int", "string"]
+
+
+def test_months_are_compared_as_text(spark, workdir):
+    rows = spark.sql("SELECT 'x' AS text, timestamp_ntz '2024-01-31 23:59:59' AS loaded_at UNION ALL SELECT 'x', timestamp_ntz '+10000-02-01 00:00:00'")
+    rows.write.parquet(f"{workdir}/incident_reports.parquet")
+    profile = load_drift_profile(spark, workdir).where("column_name = 'text'")
+    assert {r.load_month: r.n_unseen for r in profile.collect()} == {"2024-01": 0, "+10000-02": 1}
